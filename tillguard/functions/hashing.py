@@ -23,7 +23,7 @@ def unit_draw(seed: int, cols, salt: str = "") -> Column:
     """A uniform draw in [0, 1) from the row's values: the low 53 bits of the
     row hash divided by 2^53."""
     h = row_hash(seed, cols, salt)
-    return F.bitwise_and(h, F.lit(_MASK_53)).cast("double") / F.lit(float(1 << 53))
+    return h.bitwiseAND(F.lit(_MASK_53)).cast("double") / F.lit(float(1 << 53))
 
 
 def int_between(seed: int, cols, salt: str, lo: int, hi: int) -> Column:
