@@ -13,7 +13,8 @@ WORKSPACE_CONF = "spark.tillguard.workspace"
 
 
 def build_session(master: str = "local[*]", app_name: str = "tillguard",
-                  shuffle_partitions: int = 8, **extra: str) -> SparkSession:
+                  shuffle_partitions: int = 8, driver_memory: str = "8g",
+                  **extra: str) -> SparkSession:
     """A session configured the way the jobs expect: UTC session time zone
     (timestamps are instants), AQE with skew handling, Arrow transfer."""
     builder = (
@@ -25,6 +26,7 @@ def build_session(master: str = "local[*]", app_name: str = "tillguard",
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
         .config("spark.ui.enabled", "false")
+        .config("spark.driver.memory", driver_memory)
     )
     for key, value in extra.items():
         builder = builder.config(key, value)
