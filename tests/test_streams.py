@@ -83,3 +83,13 @@ def test_alerts_are_high_risk_once(spark, odd):
                      "score_id").select("score_id", "scored_at", "transaction_id", "cashier_id",
                                         "model_version", "risk_score")
     assert_same_rows(spark_rows(got), spark_rows(want))
+
+
+def test_stream_rolling_equals_batch_across_restart(spark, sf001):
+    from tillguard.plans.scoring import live_rolling_features
+    from tillguard.sources import live_feed as lf
+    from tillguard.streaming import rolling as sroll
+    got = _run_in_two_goes(sroll.run_stream_rolling, spark, sf001, "live_feed")
+    from tillguard.sources.tables import live_feed
+    want = live_rolling_features(lf.valid_requests(live_feed(spark, sf001)))
+    assert_same_rows(spark_rows(got), spark_rows(want))

@@ -153,6 +153,11 @@ SELECT score_id, transaction_id, cashier_id, scored_at, risk_score, risk_level,
 FROM decided
 """
 
+STREAM_ALERTS_SQL = _DECISION_CTE + """
+SELECT score_id, scored_at, transaction_id, cashier_id, model_version, risk_score
+FROM decided WHERE risk_level = 'High Risk'
+"""
+
 ANOMALY_RISK_CLIPPED_SQL = """
 SELECT score_id,
        CASE WHEN isfinite(iso_raw) OR isinf(iso_raw) THEN iso_raw END AS iso_raw,
