@@ -92,3 +92,16 @@ def new_run_folder(spark: SparkSession, job: str) -> str:
 
 def table_path(data_dir: str, name: str) -> str:
     return os.path.join(data_dir, f"{name}.parquet")
+
+
+def stream_source(spark: SparkSession, path: str) -> tuple[str, str | None]:
+    """Folder and file-name filter to stream a table from: a table stored as
+    a folder streams that folder; a table stored as one file streams its
+    parent folder filtered to that file name (file stream sources take
+    folders only)."""
+    files = spark.read.parquet(path).inputFiles()
+    target = path.rstrip("/")
+    if len(files) == 1 and files[0].rstrip("/").endswith(target.split("://")[-1]):
+        parent, name = target.rsplit("/", 1)
+        return parent, name
+    return path, None

@@ -23,15 +23,19 @@ from .. import schemas as S
 from ..functions.scoring import status_class
 from ..operators import decisions as dec
 from ..operators import monitoring as mon
+from ..session import stream_source
 from . import sinks
 
 
 def stream_table(spark: SparkSession, source: str, schema: T.StructType,
                  max_files_per_trigger: int | None = None) -> DataFrame:
+    folder, name = stream_source(spark, source)
     reader = spark.readStream.schema(schema)
+    if name:
+        reader = reader.option("pathGlobFilter", name)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(source)
+    return reader.parquet(folder)
 
 
 def _pane_start() -> F.Column:
