@@ -94,3 +94,22 @@ def test_rolling_matches_pandas_time_window(spark):
     want = pdf["v"].rolling("1h").sum().tolist()
     out = ft.rolling_hour_features(_rows(spark, rows)).orderBy("transaction_id").collect()
     assert [r.rolling_void_count for r in out] == want
+
+
+def test_conform_columns_fills_missing_with_zero(spark):
+    from tillguard.operators.columns import conform_columns
+    df = spark.createDataFrame([(1, "a")], "x long, y string")
+    out = conform_columns(df, ["y", "z", "x"])
+    assert out.columns == ["y", "z", "x"] and tuple(out.first()) == ("a", 0, 1)
+
+
+def test_time_and_id_text(spark):
+    from pyspark.sql import functions as F
+    from tillguard.functions.text import format_ids, format_timestamp, parse_timestamp
+    df = spark.createDataFrame([("2026-04-01 10:00:00", 42), ("2026-04-01 10:00:00.250000", 1234567),
+                                ("junk", 7)], "t string, n long")
+    out = df.select(parse_timestamp("t").alias("ts"), format_ids("n", "T", 6).alias("id")) \
+        .select(format_timestamp("ts").alias("s"), "id", F.col("ts")).collect()
+    assert [r.s for r in out] == ["2026-04-01 10:00:00", "2026-04-01 10:00:00", None]
+    assert [r.id for r in out] == ["T000042", "T1234567", "T000007"]
+    assert out[1].ts.microsecond == 250000

@@ -29,7 +29,13 @@ def void_item_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
 def write_profile(profile: DataFrame, path: str) -> DataFrame:
     """Store a cashier profile for scoring jobs and return the stored copy."""
     profile.write.mode("overwrite").parquet(path)
-    return profile.sparkSession.read.parquet(path)
+    return read_profile(profile.sparkSession, path)
+
+
+def read_profile(spark: SparkSession, path: str) -> DataFrame:
+    """Reload a stored cashier profile."""
+    return spark.read.schema("cashier_id string, cashier_mean_weight_var double, "
+                             "cashier_std_weight_var double").parquet(path)
 
 
 def cashier_profile(spark: SparkSession, data_dir: str) -> DataFrame:
