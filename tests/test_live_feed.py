@@ -8,7 +8,6 @@ import datetime as dt
 import os
 import tempfile
 
-import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
@@ -16,6 +15,8 @@ from tillguard.plans import live as lp
 from tillguard.sources import live_feed as lf
 from tillguard.streaming import ingest
 
+# Made-up request payloads for the tests; some below are deliberately cut off
+# or carry wrong types.
 BASE = {"transaction_id": "T1", "cashier_id": "C001", "timestamp": "2026-04-01 10:00:00",
         "item_count": 12, "total_amount": 14.5, "void_count": 0, "no_sale_count": 0,
         "weight_variance": -1.25, "is_fraud": 0}
@@ -79,6 +80,7 @@ def test_matches_reference_sql(spark, compare, request, which):
     compare(lp.live_feed_rejects(spark, data_dir), lp.LIVE_FEED_REJECTS_SQL, data_dir)
     compare(lf.valid_requests(lp.live_feed(spark, data_dir)), lp.INGEST_LIVE_FEED_SQL, data_dir)
     compare(lp.live_weight_zscore(spark, data_dir), lp.LIVE_WEIGHT_ZSCORE_SQL, data_dir)
+    compare(lp.live_feed_retries(spark, data_dir), lp.LIVE_FEED_RETRIES_SQL, data_dir)
 
 
 def test_valid_and_rejects_partition_the_feed(spark, sf001):

@@ -61,7 +61,7 @@ def test_forest_laws(spark, sf001, run):
 
 
 def _plain_walk(nodes, x, m):
-    """Score one row by walking each tree node by node (the reference rule)."""
+    """Score one row by walking each tree node by node, straight from the definition."""
     total = 0.0
     trees = nodes.groupby("tree")
     for _, t in trees:

@@ -26,6 +26,7 @@ CASES = [
     ("cashier_risk_summary", sr.CASHIER_RISK_SUMMARY_SQL),
     ("score_histogram", sr.SCORE_HISTOGRAM_SQL),
     ("score_heatmap", sr.SCORE_HEATMAP_SQL),
+    ("cashier_daily_risk_trend", sr.CASHIER_DAILY_RISK_TREND_SQL),
 ]
 
 

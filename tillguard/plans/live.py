@@ -37,6 +37,24 @@ def live_weight_zscore(spark: SparkSession, data_dir: str) -> DataFrame:
                          "weight_variance_zscore")
 
 
+def live_feed_retries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Payloads the feed delivered more than once, byte for byte: copies,
+    first and last feed id and arrival, and the spread between them.  A
+    grouped aggregate with partial aggregation, so no payload's copies are
+    gathered row by row."""
+    from pyspark.sql import functions as F
+    feed = live_feed(spark, data_dir)
+    groups = feed.groupBy("payload").agg(
+        F.count(F.lit(1)).alias("copies"), F.min("feed_id").alias("first_feed_id"),
+        F.max("feed_id").alias("last_feed_id"), F.min("received_at").alias("first_received_at"),
+        F.max("received_at").alias("last_received_at"))
+    retried = groups.where(F.col("copies") > 1)
+    spread = (F.unix_micros("last_received_at") - F.unix_micros("first_received_at")) / F.lit(1e6)
+    return retried.select("first_feed_id", "last_feed_id", "copies", "first_received_at",
+                          "last_received_at", spread.alias("spread_s"),
+                          F.get_json_object("payload", "$.transaction_id").alias("transaction_id"))
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB), with DuckDB's own JSON functions.
 
@@ -150,3 +168,12 @@ SELECT v.feed_id, v.cashier_id, v.weight_variance, p.cashier_id IS NOT NULL AS k
        END AS weight_variance_zscore
 FROM valid v LEFT JOIN prof p ON v.cashier_id = p.cashier_id
 """
+
+LIVE_FEED_RETRIES_SQL = """
+SELECT min(feed_id) AS first_feed_id, max(feed_id) AS last_feed_id, count(*) AS copies,
+       min(received_at) AS first_received_at, max(received_at) AS last_received_at,
+       (epoch_us(max(received_at)) - epoch_us(min(received_at))) / 1e6 AS spread_s,
+       CASE WHEN json_valid(payload) THEN json_extract_string(payload, '$.transaction_id') END
+         AS transaction_id
+FROM live_feed GROUP BY payload HAVING count(*) > 1
+"""

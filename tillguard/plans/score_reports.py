@@ -126,6 +126,17 @@ def score_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
     return mon.score_heatmap(dec.with_decisions(score_log(spark, data_dir)))
 
 
+def cashier_daily_risk_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per cashier and UTC day: scorings, high-risk scorings and their share,
+    and the mean unrounded score, to see whether a cashier's risk is rising."""
+    d = dec.with_decisions(score_log(spark, data_dir))
+    daily = d.groupBy("cashier_id", F.date_trunc("day", "scored_at").alias("day")).agg(
+        F.count(F.lit(1)).alias("scored"),
+        F.count_if(F.col("risk_level") == "High Risk").alias("high"),
+        F.avg("s").alias("mean_risk"))
+    return daily.withColumn("high_share", F.col("high") / F.col("scored"))
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB) for the reports above.
 
@@ -393,3 +404,10 @@ SELECT to_timestamp(st.ws) AS window_start, to_timestamp(st.ws + 300) AS window_
        coalesce(cnt.c, 0) / 3e2 AS rate
 FROM starts st CROSS JOIN labels l LEFT JOIN cnt ON cnt.ws = st.ws AND cnt.le = l.le
 """
+
+CASHIER_DAILY_RISK_TREND_SQL = _DECISION_CTE + """
+SELECT cashier_id, date_trunc('day', scored_at) AS day, count(*) AS scored,
+       count_if(risk_level = 'High Risk') AS high, avg(s) AS mean_risk,
+       count_if(risk_level = 'High Risk') / count(*) AS high_share
+FROM decided GROUP BY cashier_id, date_trunc('day', scored_at)
+"""
