@@ -141,3 +141,14 @@ def test_published_files_round_trip(spark, sf001):
 def test_missing_input_fails(spark, tmp_path):
     with pytest.raises(Exception):
         hp.split_history_live(spark, str(tmp_path / "nothing-here"))
+
+
+def test_band_selection_exact_with_identical_rows(spark):
+    """All rows equal: every draw ties, the band must widen until it holds
+    them, and the count is still exact."""
+    rows = [_row(1)] * 1000 + [_row(2, fraud=1)] * 30
+    df = _tx(spark, rows)
+    out = smp.stratified_split(df).collect()
+    test = Counter(r.is_fraud for r in out if r.split == "test")
+    assert len(out) == 1030 and test == {0: 200, 1: 6}
+    assert len(smp.exact_sample(df, 0.1, 7).collect()) == 103

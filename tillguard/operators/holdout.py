@@ -18,10 +18,10 @@ def with_minmax_risk(df: DataFrame, raw: str = "iso_raw", out: str = "iso_risk")
     gets risk 1, the highest 0.  The batch bounds come from one aggregate
     evaluated once as a scalar subquery, not from a join."""
     clean = df.withColumn(raw, fx.nan_to_null(raw))
-    bounds = clean.agg(F.min(raw).alias("lo"), F.max(raw).alias("hi"))
-    lo = bounds.select("lo").scalar()
-    hi = bounds.select("hi").scalar()
-    return clean.withColumn(out, fx.anomaly_risk_minmax(raw, lo, hi))
+    bounds = clean.select(F.struct(F.min(raw).alias("lo"), F.max(raw).alias("hi"))).scalar()
+    with_bounds = clean.withColumn("_bounds", bounds)
+    risk = fx.anomaly_risk_minmax(raw, F.col("_bounds.lo"), F.col("_bounds.hi"))
+    return with_bounds.withColumn(out, risk).drop("_bounds")
 
 
 def scored_holdout(score_log: DataFrame, label: str = "is_fraud") -> DataFrame:

@@ -7,6 +7,9 @@
 * exact sample: exactly floor(n f) rows, the ones with the smallest seeded
   hash draws.
 
+Selections by smallest draw rank only the rows in a narrow band around the
+cut; rows below it are in, rows above it out, so no table is sorted.
+
 Counts are exact; draws depend only on the seed and each row's values, so
 they do not change with partitioning.  Sizes are computed from a few
 counts on the driver; rows never leave the executors."""
@@ -77,21 +80,72 @@ def stratified_test_sizes(df: DataFrame, label: str = "is_fraud",
     return largest_remainder_quotas(counts, ceil_fraction(n, test_fraction)), counts
 
 
+def smallest_draw_members(drawn: DataFrame, quotas: dict, group: str | None,
+                          columns: Sequence[str], draw: str = "_draw",
+                          name: str = "_member") -> DataFrame:
+    """Flag, per group, the ``quotas[g]`` rows with the smallest draws
+    (ties broken by the row's values), without sorting the table.
+
+    For each group a narrow draw band around the expected cut is chosen; the
+    rows below the band are members, the rows above are not, and only the
+    rows inside the band (about 12 * sqrt(quota) of them) are ranked.  One
+    small aggregate checks that the cut falls inside the band; otherwise the
+    band is widened.  Every row is returned once, with ``name`` true or
+    false."""
+    key = F.col(group) if group else F.lit(0)
+    keys = list(quotas)
+    counts = {k: 0 for k in keys}
+    for r in drawn.groupBy(key.alias("_g")).count().collect():
+        counts[r["_g"]] = r["count"]
+    widen = 1.0
+    while True:
+        bands = {}
+        for g in keys:
+            n, k = counts.get(g, 0), quotas[g]
+            if n == 0 or k <= 0:
+                bands[g] = (0.0, 0.0)
+            elif k >= n:
+                bands[g] = (1.0, 1.0)
+            else:
+                margin = widen * (6.0 * math.sqrt(k) + 50.0) / n
+                bands[g] = (max(0.0, k / n - margin), min(1.0, k / n + margin))
+        lo = F.lit(None).cast("double")
+        hi = F.lit(None).cast("double")
+        for g, (a, b) in bands.items():
+            match = key == F.lit(g)
+            lo = F.when(match, F.lit(a)).otherwise(lo)
+            hi = F.when(match, F.lit(b)).otherwise(hi)
+        staged = drawn.withColumns({"_lo": lo, "_hi": hi})
+        below = F.col(draw) < F.col("_lo")
+        inside = (F.col(draw) >= F.col("_lo")) & (F.col(draw) < F.col("_hi"))
+        tally = {r["_g"]: (r["below"], r["inside"]) for r in staged.groupBy(key.alias("_g")).agg(
+            F.count_if(below).alias("below"), F.count_if(inside).alias("inside")).collect()}
+        ok = all(tally.get(g, (0, 0))[0] <= quotas[g] <= sum(tally.get(g, (0, 0)))
+                 for g in keys if 0 < quotas[g] < counts.get(g, 0))
+        if ok or widen > 1e6:
+            break
+        widen *= 4.0
+    need = F.lit(0).cast("long")
+    for g in keys:
+        need = F.when(key == F.lit(g), F.lit(quotas[g] - tally.get(g, (0, 0))[0])).otherwise(need)
+    part_cols = [group] if group else []
+    band = with_positions(staged.where(inside), [draw, *columns], part_cols, "_band_pos")
+    band = band.withColumn(name, F.col("_band_pos") <= need).drop("_band_pos")
+    rest = staged.where(~inside).withColumn(name, below)
+    return band.unionByName(rest).drop("_lo", "_hi")
+
+
 def stratified_split(df: DataFrame, label: str = "is_fraud", test_fraction: float = S.TEST_FRACTION,
                      seed: int = S.SEED, columns: Sequence[str] | None = None) -> DataFrame:
     """Add ``split`` ('train' or 'test'): within each label, the rows with
-    the smallest seeded draws fill that label's test quota.  The rank is
-    range-partitioned on (label, draw), so the large label is ranked by many
-    tasks."""
+    the smallest seeded draws fill that label's test quota.  Only the rows
+    near each label's cut are ranked, so the table is never sorted."""
     columns = list(columns or df.columns)
     quotas, _ = stratified_test_sizes(df, label, test_fraction)
     drawn = df.withColumn("_draw", unit_draw(seed, columns, "stratified"))
-    ranked = with_positions(drawn, ["_draw", *columns], [label], "_pos")
-    quota = F.lit(None).cast("long")
-    for k, q in quotas.items():
-        quota = F.when(F.col(label) == F.lit(k), F.lit(q)).otherwise(quota)
-    split = F.when(F.col("_pos") <= quota, F.lit("test")).otherwise(F.lit("train"))
-    return ranked.withColumn("split", split).drop("_draw", "_pos")
+    flagged = smallest_draw_members(drawn, quotas, label, columns)
+    split = F.when(F.col("_member"), F.lit("test")).otherwise(F.lit("train"))
+    return flagged.withColumn("split", split).drop("_draw", "_member")
 
 
 def rank_smallest_draws(df: DataFrame, k: int, seed: int, salt: str,
@@ -125,8 +179,10 @@ def exact_sample(df: DataFrame, fraction: float = 0.01, seed: int = S.SEED) -> D
     """Exactly floor(n * fraction) rows without replacement; every row has
     the same chance and the same seed gives the same rows."""
     k = floor_fraction(df.count(), fraction)
-    ranked = rank_smallest_draws(df, k, seed, "sample")
-    return ranked.where(F.col("draw_rank").isNotNull()).drop("draw_rank")
+    columns = list(df.columns)
+    drawn = df.withColumn("_draw", unit_draw(seed, columns, "sample"))
+    flagged = smallest_draw_members(drawn, {0: k}, None, columns)
+    return flagged.where(F.col("_member")).drop("_draw", "_member")
 
 
 def exclude_rows(df: DataFrame, sample: DataFrame, key: str = "transaction_id") -> DataFrame:

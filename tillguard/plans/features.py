@@ -4,7 +4,7 @@ table with its profile, model inputs, void hotspots and table profiling."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..operators import features as ft
@@ -102,10 +102,11 @@ def cashier_void_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def label_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows and share per fraud label."""
-    tx = transactions(spark, data_dir)
-    total = tx.agg(F.count(F.lit(1))).scalar()
-    return (tx.groupBy("is_fraud").agg(F.count(F.lit(1)).alias("rows"))
-            .withColumn("share", F.col("rows") / total))
+    counts = transactions(spark, data_dir).groupBy("is_fraud").agg(
+        F.count(F.lit(1)).alias("rows"))
+    # one row per label reaches this window
+    total = F.sum("rows").over(Window.partitionBy(F.lit(0)))
+    return counts.withColumn("share", F.col("rows") / total)
 
 
 def mean_by_label(spark: SparkSession, data_dir: str) -> DataFrame:
