@@ -93,11 +93,26 @@ def cashier_profile(rows: DataFrame, cashier: str = "cashier_id",
                  F.stddev_samp(weight).alias("cashier_std_weight_var")))
 
 
-def with_profile(rows: DataFrame, profile: DataFrame, cashier: str = "cashier_id") -> DataFrame:
+BROADCAST_PROFILE_ROWS = 2_000_000
+
+
+def sized_profile(profile: DataFrame, max_rows: int = BROADCAST_PROFILE_ROWS) -> DataFrame:
+    """The profile marked for broadcast when a count shows at most
+    ``max_rows`` rows (one per cashier, a few dozen bytes each); larger
+    profiles are joined with a shuffle (adaptive execution splits a hot
+    cashier's partition)."""
+    n = profile.count()
+    return F.broadcast(profile) if n <= max_rows else profile
+
+
+def with_profile(rows: DataFrame, profile: DataFrame, cashier: str = "cashier_id",
+                 check_size: bool = True) -> DataFrame:
     """Left lookup of each row's cashier in the profile; every row is kept
-    once.  The profile has one row per cashier; with adaptive execution on,
-    Spark broadcasts it when its measured size is under the broadcast limit
-    and otherwise shuffles both sides (splitting a hot cashier's partition)."""
+    once.  The profile is counted first and broadcast when small, so the
+    large side is never shuffled for the lookup; pass ``check_size=False``
+    when the caller has already sized it."""
+    if check_size:
+        profile = sized_profile(profile)
     prof = profile.select(F.col(cashier).alias("_p_cashier"), "cashier_mean_weight_var",
                           "cashier_std_weight_var", F.lit(True).alias("_p_known"))
     joined = rows.join(prof, rows[cashier] == prof["_p_cashier"], "left")
@@ -105,9 +120,10 @@ def with_profile(rows: DataFrame, profile: DataFrame, cashier: str = "cashier_id
         "_p_cashier", "_p_known")
 
 
-def with_weight_zscore(rows: DataFrame, profile: DataFrame, cashier: str = "cashier_id") -> DataFrame:
+def with_weight_zscore(rows: DataFrame, profile: DataFrame, cashier: str = "cashier_id",
+                       check_size: bool = True) -> DataFrame:
     """Add ``weight_variance_zscore`` against the cashier profile."""
-    joined = with_profile(rows, profile, cashier)
+    joined = with_profile(rows, profile, cashier, check_size)
     return joined.withColumn("weight_variance_zscore", fx.weight_zscore()).drop(
         "cashier_mean_weight_var", "cashier_std_weight_var")
 

@@ -4,6 +4,7 @@ table with its profile, model inputs, void hotspots and table profiling."""
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -76,8 +77,14 @@ def build_feature_table(spark: SparkSession, data_dir: str, out_dir: str | None
     feats, profile = ft.feature_table(tx)
     order = [F.col("cashier_id"), F.col("timestamp"), F.col("transaction_id")]
     n = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    (feats.repartitionByRange(n, *order).sortWithinPartitions(*order)
-     .write.mode("overwrite").parquet(f"{out_dir}/features"))
+    # range partitioning samples its input first; keep the computed features
+    # (memory, spilling to disk) so the windows run once, not twice
+    feats = feats.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        (feats.repartitionByRange(n, *order).sortWithinPartitions(*order)
+         .write.mode("overwrite").parquet(f"{out_dir}/features"))
+    finally:
+        feats.unpersist()
     profile.write.mode("overwrite").parquet(f"{out_dir}/profile")
     (tx.where(F.col("cashier_id").isNull() | F.col("timestamp").isNull())
      .withColumn("reason", F.when(F.col("cashier_id").isNull(), F.lit("missing cashier_id"))
