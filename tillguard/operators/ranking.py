@@ -121,7 +121,8 @@ def exact_quantiles(df: DataFrame, value: str, quantiles: Sequence[float],
     group = list(group)
     vals = df.select(*group, value).where(F.col(value).isNotNull())
     ranked = with_positions(vals, [value], group, "_q_pos", num_partitions)
-    counts = vals.groupBy(*group).agg(F.count(F.lit(1)).alias("_q_n"))
+    # group sizes from the ranked (checkpointed) rows, so the input is not recomputed
+    counts = ranked.groupBy(*group).agg(F.max("_q_pos").alias("_q_n"))
     qs = F.array(*[F.lit(float(q)) for q in quantiles])
     need = (counts.select(*group, "_q_n", F.explode(qs).alias("q"))
             .withColumn("_q_at", F.col("q") * (F.col("_q_n") - 1))
