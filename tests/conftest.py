@@ -3,18 +3,14 @@ DuckDB connection with the same tables registered as views."""
 
 from __future__ import annotations
 
-import math
 import os
 import tempfile
 
-import duckdb
-import pandas as pd
 import pytest
 
+from tablecheck import assert_same_rows, duck, duck_rows, spark_rows
 from tillguard.session import build_session
 
-TABLES = ["pos_transactions", "live_feed", "score_log", "request_log"]
-
 
 def data_root() -> str:
     return os.environ["TEST_DATA_DIR"]
@@ -44,73 +40,6 @@ def odd() -> str:
     return os.path.join(data_root(), "odd")
 
 
-def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
-    con = duckdb.connect()
-    con.execute("SET TimeZone = 'UTC'")
-    for t in TABLES:
-        path = os.path.join(data_dir, f"{t}.parquet")
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
-    return con
-
-
-def _norm(v):
-    if v is None:
-        return None
-    if isinstance(v, float) and math.isnan(v):
-        return None
-    if isinstance(v, pd.Timestamp):
-        v = v.tz_convert("UTC").tz_localize(None) if v.tzinfo else v
-        return v.to_pydatetime()
-    if hasattr(v, "tzinfo") and getattr(v, "tzinfo", None) is not None:
-        from datetime import timezone
-        return v.astimezone(timezone.utc).replace(tzinfo=None)
-    if isinstance(v, (list, tuple)):
-        return tuple(_norm(x) for x in v)
-    try:
-        import numpy as np
-        if isinstance(v, np.generic):
-            return _norm(v.item())
-        if isinstance(v, np.ndarray):
-            return tuple(_norm(x) for x in v.tolist())
-    except ImportError:
-        pass
-    return v
-
-
-def spark_rows(df) -> list[tuple]:
-    return [tuple(_norm(x) for x in r) for r in df.collect()]
-
-
-def duck_rows(con, sql: str) -> list[tuple]:
-    return [tuple(_norm(x) for x in r) for r in con.execute(sql).fetchall()]
-
-
-def _key(row):
-    return tuple((0, "") if x is None else (1, round(x, 6) if isinstance(x, float) else x)
-                 for x in row)
-
-
-def _close(a, b, rel=1e-9, abs_=1e-9) -> bool:
-    if a is None or b is None:
-        return a is None and b is None
-    if isinstance(a, float) or isinstance(b, float):
-        return math.isclose(float(a), float(b), rel_tol=rel, abs_tol=abs_)
-    if isinstance(a, tuple) and isinstance(b, tuple):
-        return len(a) == len(b) and all(_close(x, y, rel, abs_) for x, y in zip(a, b))
-    return a == b
-
-
-def assert_same_rows(got: list[tuple], want: list[tuple], ordered: bool = False,
-                     rel: float = 1e-9, abs_: float = 1e-9) -> None:
-    assert len(got) == len(want), f"row count {len(got)} != {len(want)}"
-    if not ordered:
-        got = sorted(got, key=_key)
-        want = sorted(want, key=_key)
-    for i, (g, w) in enumerate(zip(got, want)):
-        assert len(g) == len(w), f"row {i}: width {len(g)} != {len(w)}"
-        assert all(_close(x, y, rel, abs_) for x, y in zip(g, w)), f"row {i}: {g} != {w}"
-
-
 @pytest.fixture(scope="session")
 def compare():
     """compare(df, sql, data_dir, ordered=False): the Spark result equals the

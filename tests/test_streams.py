@@ -9,7 +9,7 @@ import tempfile
 import pyarrow.parquet as pq
 import pytest
 
-from conftest import assert_same_rows, spark_rows
+from tablecheck import assert_same_rows, spark_rows
 from tillguard.plans import score_reports as sr
 from tillguard.plans import service_reports as svc
 from tillguard.streaming import monitoring as smon

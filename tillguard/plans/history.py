@@ -5,6 +5,8 @@ rows and planting of labelled fraud patterns."""
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +17,8 @@ from ..session import new_run_folder
 from ..sources import files
 from ..sources.tables import transactions
 
+log = logging.getLogger(__name__)
+
 
 def publish_split(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> dict:
     """Split the export by time and publish both parts: history as header
@@ -37,8 +41,11 @@ def publish_split(spark: SparkSession, data_dir: str, out_dir: str | None = None
 
 
 def split_history_live(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Positions and split of every export row, after publishing both parts."""
+    """Positions and split of every export row, after publishing both parts
+    and reporting the row counts."""
     out = publish_split(spark, data_dir)
+    log.info("split %s: %d rows, %d history, %d live", data_dir, out["total"],
+             out["history_rows"], out["live_rows"])
     return spark.read.parquet(out["split"]).select("position", "transaction_id", "timestamp", "split")
 
 

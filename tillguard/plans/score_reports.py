@@ -15,6 +15,7 @@ from ..operators import decisions as dec
 from ..operators import evaluation as ev
 from ..operators import holdout as ho
 from ..operators import monitoring as mon
+from ..session import new_run_folder
 from ..sources.tables import score_log
 
 
@@ -44,9 +45,13 @@ def _holdout(spark: SparkSession, data_dir: str) -> DataFrame:
     return ho.scored_holdout(score_log(spark, data_dir))
 
 
-def scored_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Labelled scoring events with both risks and the integrity score."""
-    return _holdout(spark, data_dir).drop("model_version")
+def scored_holdout(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Labelled scoring events with both risks and the integrity score,
+    written as a table (under a fresh workspace folder by default)."""
+    out_dir = out_dir or new_run_folder(spark, "scored_holdout")
+    _holdout(spark, data_dir).drop("model_version").write.mode("overwrite").parquet(
+        f"{out_dir}/scored_holdout")
+    return spark.read.parquet(f"{out_dir}/scored_holdout")
 
 
 def integrity_describe(spark: SparkSession, data_dir: str) -> DataFrame:
