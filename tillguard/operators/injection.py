@@ -2,7 +2,8 @@
 detector: sweethearting, cash skimming and two kinds of unlabelled outlier.
 
 Rows are picked by seeded hash draws (so picks do not depend on
-partitioning) into disjoint sets of exact sizes:
+partitioning) into disjoint sets of exact sizes, by band selection rather
+than by sorting:
 
 * floor(0.01 n)  sweethearting: weight 500-1,500 g, amount 1-20, label 1;
 * floor(0.005 n) skimming: no-sale 1, items 5-19, voids = items - 1 or 2, label 1;
@@ -19,8 +20,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .. import schemas as S
-from ..functions.hashing import cents_between, int_between
-from .sampling import floor_fraction, rank_smallest_draws
+from ..functions.hashing import cents_between, int_between, unit_draw
+from ..session import reliable_checkpoint
+from .sampling import floor_fraction, smallest_draw_members
 
 PATTERNS = ("sweethearting", "skimming", "bulk_outlier", "amount_outlier")
 
@@ -33,24 +35,40 @@ def pattern_sizes(n: int, sweethearting: float = 0.01, skimming: float = 0.005,
             "bulk_outlier": k // 2, "amount_outlier": k - k // 2}
 
 
+def _pick_patterns(df: DataFrame, sizes: dict[str, int], seed: int, cols) -> DataFrame:
+    """Add ``planted``: disjoint sets of the exact sizes, chosen by seeded
+    draws without sorting.  First the union of all sets (the rows with the
+    smallest draws), then, among those rows only, each pattern in turn with
+    its own draw."""
+    total = sum(sizes.values())
+    drawn = df.withColumn("_draw", unit_draw(seed, cols, "plant"))
+    flagged = smallest_draw_members(drawn, {0: total}, None, cols).drop("_draw")
+    rest = flagged.where(~F.col("_member")).drop("_member") \
+        .withColumn("planted", F.lit(None).cast("string"))
+    # the picked rows (about 2% of the table) are read by every later step
+    chosen = reliable_checkpoint(flagged.where(F.col("_member")).drop("_member"))
+    picked = []
+    remaining = chosen
+    for name in PATTERNS[:-1]:
+        step = remaining.withColumn("_draw", unit_draw(seed, cols, f"plant_{name}"))
+        marked = smallest_draw_members(step, {0: sizes[name]}, None, cols).drop("_draw")
+        picked.append(marked.where(F.col("_member")).drop("_member")
+                      .withColumn("planted", F.lit(name)))
+        remaining = marked.where(~F.col("_member")).drop("_member")
+    picked.append(remaining.withColumn("planted", F.lit(PATTERNS[-1])))
+    out = rest
+    for part in picked:
+        out = out.unionByName(part)
+    return out
+
+
 def plant_patterns(df: DataFrame, seed: int = S.SEED, id_columns=None,
                    label: str = "is_fraud") -> DataFrame:
     """Return every row once, with ``planted`` naming the pattern planted
     into it (NULL for untouched rows) and its columns overwritten."""
     sizes = pattern_sizes(df.count())
-    total = sum(sizes.values())
     cols = list(id_columns or df.columns)
-    ranked = rank_smallest_draws(df, total, seed, "plant", cols, "_plant_rank")
-    r = F.col("_plant_rank")
-    edges, acc = {}, 0
-    for name in PATTERNS:
-        edges[name] = (acc, acc + sizes[name])
-        acc += sizes[name]
-    planted = F.lit(None).cast("string")
-    for name in reversed(PATTERNS):
-        lo, hi = edges[name]
-        planted = F.when(r.isNotNull() & (r > lo) & (r <= hi), F.lit(name)).otherwise(planted)
-    out = ranked.withColumn("planted", planted)
+    out = _pick_patterns(df, sizes, seed, cols)
     p = F.col("planted")
 
     def draw_int(salt, lo, hi):
@@ -78,4 +96,4 @@ def plant_patterns(df: DataFrame, seed: int = S.SEED, id_columns=None,
         .when(p.isin("bulk_outlier", "amount_outlier"), F.lit(0))
         .otherwise(F.col(label)).cast("int"),
     }
-    return out.withColumns(changes).drop("_plant_rank")
+    return out.withColumns(changes)
