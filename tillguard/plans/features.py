@@ -29,7 +29,7 @@ def void_item_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def write_profile(profile: DataFrame, path: str) -> DataFrame:
     """Store a cashier profile for scoring jobs and return the stored copy."""
-    profile.write.mode("overwrite").parquet(path)
+    profile.write.mode("errorifexists").parquet(path)
     return read_profile(profile.sparkSession, path)
 
 
@@ -82,14 +82,14 @@ def build_feature_table(spark: SparkSession, data_dir: str, out_dir: str | None
     feats = feats.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         (feats.repartitionByRange(n, *order).sortWithinPartitions(*order)
-         .write.mode("overwrite").parquet(f"{out_dir}/features"))
+         .write.mode("errorifexists").parquet(f"{out_dir}/features"))
     finally:
         feats.unpersist()
-    profile.write.mode("overwrite").parquet(f"{out_dir}/profile")
+    profile.write.mode("errorifexists").parquet(f"{out_dir}/profile")
     (tx.where(F.col("cashier_id").isNull() | F.col("timestamp").isNull())
      .withColumn("reason", F.when(F.col("cashier_id").isNull(), F.lit("missing cashier_id"))
                  .otherwise(F.lit("missing timestamp")))
-     .write.mode("overwrite").parquet(f"{out_dir}/set_aside"))
+     .write.mode("errorifexists").parquet(f"{out_dir}/set_aside"))
     return spark.read.parquet(f"{out_dir}/features")
 
 

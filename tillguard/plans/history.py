@@ -28,7 +28,7 @@ def publish_split(spark: SparkSession, data_dir: str, out_dir: str | None = None
     out_dir = out_dir or new_run_folder(spark, "split_history_live")
     tx = transactions(spark, data_dir)
     split = smp.chronological_split(tx)
-    split.write.mode("overwrite").parquet(f"{out_dir}/split")
+    split.write.mode("errorifexists").parquet(f"{out_dir}/split")
     stored = spark.read.parquet(f"{out_dir}/split")
     history = stored.where(F.col("split") == "history").select(*S.TRANSACTION_COLUMNS)
     live = stored.where(F.col("split") == "live").select(*S.TRANSACTION_COLUMNS)

@@ -49,7 +49,7 @@ def scored_holdout(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     """Labelled scoring events with both risks and the integrity score,
     written as a table (under a fresh workspace folder by default)."""
     out_dir = out_dir or new_run_folder(spark, "scored_holdout")
-    _holdout(spark, data_dir).drop("model_version").write.mode("overwrite").parquet(
+    _holdout(spark, data_dir).drop("model_version").write.mode("errorifexists").parquet(
         f"{out_dir}/scored_holdout")
     return spark.read.parquet(f"{out_dir}/scored_holdout")
 
@@ -411,8 +411,8 @@ FROM starts st CROSS JOIN labels l LEFT JOIN cnt ON cnt.ws = st.ws AND cnt.le =
 """
 
 CASHIER_DAILY_RISK_TREND_SQL = _DECISION_CTE + """
-SELECT cashier_id, date_trunc('day', scored_at) AS day, count(*) AS scored,
-       count_if(risk_level = 'High Risk') AS high, avg(s) AS mean_risk,
+SELECT cashier_id, timezone('UTC', date_trunc('day', timezone('UTC', scored_at))) AS day,
+       count(*) AS scored, count_if(risk_level = 'High Risk') AS high, avg(s) AS mean_risk,
        count_if(risk_level = 'High Risk') / count(*) AS high_share
-FROM decided GROUP BY cashier_id, date_trunc('day', scored_at)
+FROM decided GROUP BY ALL
 """

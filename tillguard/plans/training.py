@@ -4,8 +4,8 @@ classifier, isolation forest, holdout integrity, model store and run log.
 A fit is the expensive step, so a fitted run is kept per Spark application
 and input folder: every job that needs the models (probabilities, anomaly
 scores, live scoring, back-tests) reuses it.  Everything a run produces is
-also written under its run folder, so later sessions can load it from the
-model store instead of fitting again."""
+written under its own run folder, and both models go to the model store
+under the run's version, where ``models.store.load_models`` reloads them."""
 
 from __future__ import annotations
 
@@ -77,13 +77,13 @@ def train(spark: SparkSession, data_dir: str, refit: bool = False,
     run_dir = new_run_folder(spark, "training")
     feats, profile = ft.feature_table(transactions(spark, data_dir))
     features_path, profile_path = f"{run_dir}/features", f"{run_dir}/profile"
-    feats.write.mode("overwrite").parquet(features_path)
-    profile.write.mode("overwrite").parquet(profile_path)
+    feats.write.mode("errorifexists").parquet(features_path)
+    profile.write.mode("errorifexists").parquet(profile_path)
 
     inputs = ft.model_inputs(spark.read.parquet(features_path))
     split = smp.stratified_split(inputs, seed=params.seed)
     split_path = f"{run_dir}/split"
-    split.write.mode("overwrite").parquet(split_path)
+    split.write.mode("errorifexists").parquet(split_path)
     stored = spark.read.parquet(split_path)
     train_rows = stored.where(F.col("split") == "train").persist()
     test_rows = stored.where(F.col("split") == "test")
@@ -105,7 +105,7 @@ def train(spark: SparkSession, data_dir: str, refit: bool = False,
         fx.integrity_score("xgb_prob", F.col("iso_risk")).alias("integrity_score"),
         *[F.col("features")[i].alias(c) for i, c in enumerate(S.MODEL_INPUTS)])
     holdout_path = f"{run_dir}/scored_holdout"
-    holdout.write.mode("overwrite").parquet(holdout_path)
+    holdout.write.mode("errorifexists").parquet(holdout_path)
     written = spark.read.parquet(holdout_path)
     ap = ev.average_precision(written, label="is_fraud_true", prob="xgb_prob").first()
     means = ho.mean_integrity(written).first()

@@ -14,9 +14,10 @@ JSON_TIMESTAMP = "yyyy-MM-dd HH:mm:ss"
 
 
 def write_csv(df: DataFrame, path: str) -> None:
-    """Overwrite a header CSV (no index column); timestamps keep microseconds
-    and text keeps its blanks (ids like 'C012 ' are distinct cashiers)."""
-    (df.write.mode("overwrite").option("header", True)
+    """Write a header CSV (no index column) to a new path; timestamps keep
+    microseconds and text keeps its blanks (ids like 'C012 ' are distinct
+    cashiers).  An existing path is an error, never replaced."""
+    (df.write.mode("errorifexists").option("header", True)
      .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
      .option("timestampFormat", CSV_TIMESTAMP).csv(path))
 
@@ -30,11 +31,12 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType = TRANSACTIONS
 
 
 def write_json_records(df: DataFrame, path: str, ts_columns=("timestamp",)) -> None:
-    """Write JSON Lines records with timestamps cut to whole-second text.  One
-    record per line (not one array), so the output splits across tasks."""
+    """Write JSON Lines records with timestamps cut to whole-second text to a
+    new path.  One record per line (not one array), so the output splits
+    across tasks.  An existing path is an error, never replaced."""
     out = df.withColumns({c: F.date_format(F.col(c), JSON_TIMESTAMP) for c in ts_columns
                           if c in df.columns})
-    out.write.mode("overwrite").json(path)
+    out.write.mode("errorifexists").json(path)
 
 
 def read_json_records(spark: SparkSession, path: str, schema: T.StructType = TRANSACTIONS,

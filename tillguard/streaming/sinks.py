@@ -2,8 +2,9 @@
 
 ``foreachBatch`` writes each micro-batch into its own ``batch_id=<n>``
 folder with overwrite.  If a batch is replayed after a failure, its folder
-is replaced, so output is exactly once even though the write itself is not
-transactional.
+-- written by an earlier attempt of the same stream -- is replaced, so
+output is exactly once even though the write itself is not transactional.
+Nothing outside the stream's own batch folders is ever replaced.
 
 For stateful aggregates in update mode, each batch holds the keys whose
 values changed; the current table is the row from the latest batch per key
