@@ -148,33 +148,6 @@ def stratified_split(df: DataFrame, label: str = "is_fraud", test_fraction: floa
     return flagged.withColumn("split", split).drop("_draw", "_member")
 
 
-def rank_smallest_draws(df: DataFrame, k: int, seed: int, salt: str,
-                        columns: Sequence[str] | None = None, name: str = "draw_rank") -> DataFrame:
-    """Rank 1..k for the k rows with the smallest seeded draws, NULL for all
-    other rows; every row is returned once.
-
-    Only rows under a draw threshold (about k plus a safety margin of the
-    table) are ranked, so the sort touches roughly k rows, not the table;
-    should fewer than k fall under it, the threshold is raised."""
-    columns = list(columns or df.columns)
-    drawn = df.withColumn("_draw", unit_draw(seed, columns, salt))
-    if k <= 0:
-        return drawn.withColumn(name, F.lit(None).cast("long")).drop("_draw")
-    n = df.count()
-    if k > n:
-        raise ValueError(f"cannot draw {k} rows from {n}")
-    threshold = min(1.0, (k + 6.0 * math.sqrt(k) + 50.0) / max(n, 1))
-    while True:
-        candidates = drawn.where(F.col("_draw") < F.lit(threshold))
-        if threshold >= 1.0 or candidates.count() >= k:
-            break
-        threshold = min(1.0, threshold * 2.0)
-    ranked = with_positions(candidates, ["_draw", *columns], [], name)
-    ranked = ranked.withColumn(name, F.when(F.col(name) <= F.lit(k), F.col(name)))
-    rest = drawn.where(F.col("_draw") >= F.lit(threshold)).withColumn(name, F.lit(None).cast("long"))
-    return ranked.unionByName(rest).drop("_draw")
-
-
 def exact_sample(df: DataFrame, fraction: float = 0.01, seed: int = S.SEED) -> DataFrame:
     """Exactly floor(n * fraction) rows without replacement; every row has
     the same chance and the same seed gives the same rows."""
