@@ -27,6 +27,7 @@ CASES = [
     ("score_histogram", sr.SCORE_HISTOGRAM_SQL),
     ("score_heatmap", sr.SCORE_HEATMAP_SQL),
     ("cashier_daily_risk_trend", sr.CASHIER_DAILY_RISK_TREND_SQL),
+    ("model_version_drift", sr.MODEL_VERSION_DRIFT_SQL),
 ]
 
 

@@ -142,6 +142,19 @@ def cashier_daily_risk_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return daily.withColumn("high_share", F.col("high") / F.col("scored"))
 
 
+def model_version_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per model version and UTC hour: scorings, mean classifier probability
+    and mean raw forest score (NaN and missing outputs left out), and the
+    share of high-risk decisions, to catch a canary drifting from the
+    current model."""
+    d = dec.with_decisions(score_log(spark, data_dir))
+    return d.groupBy("model_version", F.date_trunc("hour", "scored_at").alias("hour")).agg(
+        F.count(F.lit(1)).alias("scored"),
+        F.avg(fx.nan_to_null("xgb_prob")).alias("mean_prob"),
+        F.avg(fx.nan_to_null("iso_raw")).alias("mean_iso_raw"),
+        (F.count_if(F.col("risk_level") == "High Risk") / F.count(F.lit(1))).alias("high_share"))
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB) for the reports above.
 
@@ -416,3 +429,11 @@ SELECT cashier_id, timezone('UTC', date_trunc('day', timezone('UTC', scored_at))
        count_if(risk_level = 'High Risk') / count(*) AS high_share
 FROM decided GROUP BY ALL
 """
+
+MODEL_VERSION_DRIFT_SQL = _DECISION_CTE + """
+SELECT model_version, timezone('UTC', date_trunc('hour', timezone('UTC', scored_at))) AS hour,
+       count(*) AS scored, avg(p) AS mean_prob,
+       avg(CASE WHEN isfinite(iso_raw) OR isinf(iso_raw) THEN iso_raw END) AS mean_iso_raw,
+       count_if(risk_level = 'High Risk') / count(*) AS high_share
+FROM decided GROUP BY ALL
+"""
