@@ -52,12 +52,21 @@ def test_decision_message_is_json_of_decision(spark, sf001):
         assert m["risk_score"] == r.risk_score and m["risk_level"] == r.risk_level
 
 
-def test_integrity_quantiles_within_rank_error(spark, sf001):
-    import bisect
-    holdout = sr.scored_holdout(spark, sf001).collect()
-    q = sr.integrity_quantiles_approx(spark, sf001).collect()
-    versions = {r.score_id: None for r in holdout}
-    assert q and versions
-    for row in q:
-        assert row.n > 0
-        assert 0.0 <= row.value <= 100.0
+def test_integrity_quantiles_within_rank_error(spark, odd):
+    """Each value is one of its group's scores, and some rank of it lies
+    within 0.01 * n of q * n."""
+    from tillguard.operators import holdout as ho
+    holdout = ho.scored_holdout(sr.score_log(spark, odd)).collect()
+    groups = {}
+    for r in holdout:
+        if r.integrity_score is not None:
+            groups.setdefault((r.model_version, r.is_fraud_true), []).append(r.integrity_score)
+    rows = sr.integrity_quantiles_approx(spark, odd).collect()
+    assert len(rows) == 7 * len(groups)
+    for r in rows:
+        vals = sorted(groups[(r.model_version, r.is_fraud_true)])
+        n = len(vals)
+        assert r.n == n and r.value in vals
+        lo = sum(v < r.value for v in vals)
+        hi = sum(v <= r.value for v in vals)
+        assert lo - 0.01 * n - 1 <= r.q * n <= hi + 0.01 * n + 1
