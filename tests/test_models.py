@@ -132,3 +132,16 @@ def test_live_rolling_scores_levels_follow_score(spark, sf001, run):
     out = sp.score_with_live_rolling(spark, sf001)
     assert out.where(F.col("risk_level").isNull()).count() == 0
     assert out.select("feed_id").distinct().count() == out.count()
+
+
+def test_later_session_reuses_the_stored_run(spark, sf001, run):
+    """A new process would have an empty in-memory cache; the run index in
+    the workspace leads it to the stored models instead of a new fit."""
+    tr._RUNS.clear()
+    again = tr.train(spark, sf001)
+    assert again.run_id == run.run_id
+    assert again.metrics == run.metrics
+    rows = spark.read.parquet(again.split_path).where("split = 'test'").limit(50)
+    a = iso.score_samples(run.forest, rows).select("score").collect()
+    b = iso.score_samples(again.forest, rows).select("score").collect()
+    assert a == b

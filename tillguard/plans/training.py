@@ -4,8 +4,10 @@ classifier, isolation forest, holdout integrity, model store and run log.
 A fit is the expensive step, so a fitted run is kept per Spark application
 and input folder: every job that needs the models (probabilities, anomaly
 scores, live scoring, back-tests) reuses it.  Everything a run produces is
-written under its own run folder, and both models go to the model store
-under the run's version, where ``models.store.load_models`` reloads them."""
+written under its own run folder, both models go to the model store under
+the run's version, and a run index records which input and settings each
+run was trained on: a later session with the same workspace reloads a
+matching run from the store instead of fitting again."""
 
 from __future__ import annotations
 
@@ -58,11 +60,57 @@ class TrainingRun:
 
 _RUNS: dict[tuple[str, str], TrainingRun] = {}
 
+INDEX_SCHEMA = ("fingerprint string, run_id string, run_dir string, model_root string, "
+                "profile_path string, features_path string, split_path string, "
+                "holdout_path string, train_rows long, test_rows long, train_negatives long, "
+                "train_positives long, positive_weight double, metrics map<string,double>")
+
 
 def _key(spark: SparkSession, data_dir: str) -> tuple[str, str]:
     return spark.sparkContext.applicationId, os.path.abspath(data_dir)
 
 
+def _fingerprint(spark: SparkSession, data_dir: str, params: clf.ClassifierParams,
+                 forest_params: iso.ForestParams) -> str:
+    """Identifies the training input and settings: the history's files, its
+    row count and every parameter of both models."""
+    tx = transactions(spark, data_dir)
+    files = ",".join(sorted(tx.inputFiles()))
+    return (f"{files}|{tx.count()}|{params.rounds}|{params.max_depth}|{params.learning_rate}|"
+            f"{params.seed}|{forest_params.trees}|{forest_params.sample_size}|"
+            f"{forest_params.contamination}|{forest_params.seed}")
+
+
+def _load_indexed(spark: SparkSession, fingerprint: str, params: clf.ClassifierParams):
+    """A stored run trained on the same input with the same settings, loaded
+    from the model store; None when there is none."""
+    index = f"{workspace(spark)}/training_index"
+    try:
+        rows = (spark.read.schema(INDEX_SCHEMA).parquet(index)
+                .where(F.col("fingerprint") == fingerprint).orderBy("run_id").limit(1).collect())
+    except Exception:
+        return None
+    if not rows:
+        return None
+    r = rows[0]
+    classifier, forest = store.load_models(spark, r.model_root, MODEL_NAME, r.run_id)
+    return TrainingRun(run_id=r.run_id, run_dir=r.run_dir, classifier=classifier, forest=forest,
+                       profile_path=r.profile_path, features_path=r.features_path,
+                       split_path=r.split_path, holdout_path=r.holdout_path,
+                       model_root=r.model_root, train_rows=r.train_rows, test_rows=r.test_rows,
+                       train_negatives=r.train_negatives, train_positives=r.train_positives,
+                       positive_weight=r.positive_weight, metrics=dict(r.metrics), params=params)
+
+
+def _index_run(spark: SparkSession, fingerprint: str, run: TrainingRun) -> None:
+    row = (fingerprint, run.run_id, run.run_dir, run.model_root, run.profile_path,
+           run.features_path, run.split_path, run.holdout_path, run.train_rows, run.test_rows,
+           run.train_negatives, run.train_positives, run.positive_weight,
+           {k: (None if v is None else float(v)) for k, v in run.metrics.items()})
+    spark.createDataFrame([row], INDEX_SCHEMA).write.mode("errorifexists").parquet(
+        f"{workspace(spark)}/training_index/run={run.run_id}")
+
+
 def train(spark: SparkSession, data_dir: str, refit: bool = False,
           params: clf.ClassifierParams | None = None,
           forest_params: iso.ForestParams | None = None) -> TrainingRun:
@@ -73,6 +121,12 @@ def train(spark: SparkSession, data_dir: str, refit: bool = False,
         return _RUNS[key]
     params = params or clf.ClassifierParams()
     forest_params = forest_params or iso.ForestParams()
+    fingerprint = _fingerprint(spark, data_dir, params, forest_params)
+    if not refit:
+        stored_run = _load_indexed(spark, fingerprint, params)
+        if stored_run is not None:
+            _RUNS[key] = stored_run
+            return stored_run
     run_id = uuid.uuid4().hex[:12]
     run_dir = new_run_folder(spark, "training")
     feats, profile = ft.feature_table(transactions(spark, data_dir))
@@ -124,6 +178,7 @@ def train(spark: SparkSession, data_dir: str, refit: bool = False,
                       split_path=split_path, holdout_path=holdout_path, model_root=model_root,
                       train_rows=n_train, test_rows=n_test, train_negatives=neg,
                       train_positives=pos, positive_weight=weight, metrics=metrics, params=params)
+    _index_run(spark, fingerprint, run)
     _RUNS[key] = run
     return run
 
