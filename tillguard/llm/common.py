@@ -4,7 +4,9 @@ and storage of intermediate tables."""
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -39,3 +41,21 @@ def stored(df: DataFrame) -> DataFrame:
     path = f"{checkpoint_dir(df.sparkSession).rstrip('/')}/corpus-{uuid.uuid4().hex}"
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def whole_groups(batches: Iterator[pd.DataFrame], keys: list[str], rows: int = 100_000) -> Iterator[pd.DataFrame]:
+    """Join the batches of a partition sorted by ``keys`` into frames of about
+    ``rows`` rows that never cut a group."""
+    held: list[pd.DataFrame] = []
+    for batch in batches:
+        held.append(batch)
+        if sum(map(len, held)) < rows:
+            continue
+        frame = pd.concat(held, ignore_index=True)
+        last = (frame[keys] == frame[keys].iloc[-1]).all(axis=1).to_numpy()
+        cut = len(frame) - int(last[::-1].argmin()) if not last.all() else 0
+        held = [frame.iloc[cut:]]
+        if cut:
+            yield frame.iloc[:cut].reset_index(drop=True)
+    if held and sum(map(len, held)):
+        yield pd.concat(held, ignore_index=True)
