@@ -69,8 +69,10 @@ class TokenCounter:
         return len(self._plain.encode(text, add_special_tokens=False))
 
 
-#: One per worker process; making it takes longer than counting many texts.
-_counter = lru_cache(maxsize=4)(TokenCounter)
+@lru_cache(maxsize=4)
+def _counter(definition: str) -> TokenCounter:
+    """One per worker process; making it takes longer than counting many texts."""
+    return TokenCounter(definition)
 
 
 def _counted(docs: DataFrame, definition: str) -> DataFrame:
