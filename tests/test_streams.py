@@ -38,8 +38,7 @@ def _run_in_two_goes(run, spark, data_dir, table, shuffle=False):
     return run(spark, src, out, max_files_per_trigger=1)
 
 
-# Files keep the tables' own order, which carries their late rows (request
-# log rows shipped up to 7 days late); those fall within the watermark delay.
+# The odd tables have rows that arrive days late, after newer files were read.
 CASES = [
     (smon.run_tier_counts, sr.tier_counts, "score_log", False),
     (smon.run_histogram, sr.score_histogram, "score_log", False),
@@ -50,9 +49,13 @@ CASES = [
 
 
 @pytest.mark.parametrize("run,batch,table,shuffle", CASES, ids=[c[1].__name__ for c in CASES])
-def test_stream_equals_batch_across_restart(spark, sf001, run, batch, table, shuffle):
-    got = _run_in_two_goes(run, spark, sf001, table, shuffle)
-    assert_same_rows(spark_rows(got), spark_rows(batch(spark, sf001)), rel=1e-9, abs_=1e-9)
+def test_stream_equals_batch_across_restart(spark, odd, run, batch, table, shuffle):
+    got = _run_in_two_goes(run, spark, odd, table, shuffle)
+    differ = got.exceptAll(batch(spark, odd)) if batch is sr.score_heatmap else None
+    if differ is not None:  # about a million cells
+        assert got.count() == batch(spark, odd).count() and differ.isEmpty()
+    else:
+        assert_same_rows(spark_rows(got), spark_rows(batch(spark, odd)), rel=1e-9, abs_=1e-9)
 
 
 def test_heatmap_counts_late_rows_within_delay(spark, sf001):
@@ -72,7 +75,7 @@ def test_heatmap_counts_late_rows_within_delay(spark, sf001):
     for k, idx in enumerate([first, second, rest]):
         pq.write_table(t.take(pa.array(idx)), os.path.join(src, f"part-{k}.parquet"))
     assert max(ts) - min(ts) > __import__("datetime").timedelta(hours=1)
-    got = smon.run_heatmap(spark, src, out, delay="30 days", max_files_per_trigger=1)
+    got = smon.run_heatmap(spark, src, out, max_files_per_trigger=1)
     assert_same_rows(spark_rows(got), spark_rows(sr.score_heatmap(spark, sf001)))
 
 
@@ -93,3 +96,24 @@ def test_stream_rolling_equals_batch_across_restart(spark, sf001):
     from tillguard.sources.tables import live_feed
     want = live_rolling_features(lf.valid_requests(live_feed(spark, sf001)))
     assert_same_rows(spark_rows(got), spark_rows(want))
+
+
+def test_very_late_record_joins_its_hour(spark):
+    """A record 12 hours late gets its own frame and corrects its neighbour's."""
+    import json
+
+    from tillguard.streaming import rolling as sroll
+    src, out = tempfile.mkdtemp(prefix="feed-src-"), tempfile.mkdtemp(prefix="feed-out-")
+
+    def send(feed_id: int, at: str) -> None:  # a made-up till record
+        payload = {"transaction_id": f"T{feed_id:06d}", "cashier_id": "C900", "timestamp": f"2026-04-01 {at}",
+                   "item_count": 2, "total_amount": 5.0, "void_count": 1, "no_sale_count": 0, "weight_variance": 0.0}
+        row = spark.createDataFrame([(feed_id, json.dumps(payload))], "feed_id long, payload string")
+        row.selectExpr("feed_id", "timestamp'2026-04-02 00:00:00' AS received_at", "payload") \
+            .coalesce(1).write.mode("append").parquet(src)
+        sroll.run_stream_rolling(spark, src, out, max_files_per_trigger=1)
+
+    for feed_id, at in ((2, "08:30:00"), (3, "21:00:00"), (1, "08:10:00")):
+        send(feed_id, at)
+    got = {r.feed_id: r.rolling_txn_count for r in sroll.read_stream_rolling(spark, out).collect()}
+    assert got == {1: 1, 2: 2, 3: 1}

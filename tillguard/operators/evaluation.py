@@ -110,5 +110,5 @@ def average_precision(scored: DataFrame, label: str = "is_fraud", prob: str = "x
         F.first("positives").alias("positives"),
         F.max(F.col("tp") + F.col("fp")).alias("rows"))
     return ap.select(*group, F.when(F.col("positives") > 0, F.col("ap")).alias("average_precision"),
-                     F.col("positives").cast("long").alias("positives"),
-                     F.col("rows").cast("long").alias("rows"))
+                     F.coalesce(F.col("positives"), F.lit(0)).cast("long").alias("positives"),
+                     F.coalesce(F.col("rows"), F.lit(0)).cast("long").alias("rows"))

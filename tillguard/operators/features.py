@@ -15,11 +15,12 @@ which Spark maintains incrementally (linear time):
 
     frame(r) = total(rows <= r in (time, id) order) - total(rows with time <= t - 1 h)
 
-A cashier is not one window partition either: rows are partitioned by
-(cashier, time bucket), and each bucket also receives a copy of the previous
-bucket's last hour, so every frame is complete inside its partition.  A hot
-shared till login is thereby split into one task per bucket; the copies add
-(window / bucket) of the rows (1/6 with the default 6-hour buckets).
+Rows are first totalled per cashier and distinct time, and the hour frame runs
+over those totals, partitioned by (cashier, time bucket); each bucket also
+receives a copy of the previous bucket's last hour, so every frame is complete
+inside its partition.  Times are whole seconds, so a bucket of 6 hours holds at
+most 21,600 totals and 3,600 copied ones, however many rows a shared till login
+has.  Only rows that tie in time are ordered by id, within their own second.
 """
 
 from __future__ import annotations
@@ -50,30 +51,34 @@ def rolling_window_features(rows: DataFrame, sums: dict[str, str] | None = None,
     if bucket_seconds < window_seconds:
         raise ValueError("bucket_seconds must be at least window_seconds")
     win_us, bucket_us = window_seconds * _US, bucket_seconds * _US
-    kept = rows.where(F.col(cashier).isNotNull() & F.col(ts).isNotNull())
-    us = F.unix_micros(F.col(ts))
-    home = F.floor(us / F.lit(bucket_us))
-    in_last_window = us > (home + 1) * F.lit(bucket_us) - F.lit(win_us)
+    kept = rows.where(F.col(cashier).isNotNull() & F.col(ts).isNotNull()).withColumn("_us", F.unix_micros(F.col(ts)))
+    figures = {"_rows": F.count(F.lit(1))}
+    for i, src in enumerate(sums.values()):
+        figures |= {f"_n{i}": F.count(src), f"_s{i}": F.coalesce(F.sum(src), F.lit(0))}
+    totals = kept.groupBy(cashier, "_us").agg(*[agg.alias(k) for k, agg in figures.items()])
+    home = F.floor(F.col("_us") / F.lit(bucket_us))
+    in_last_window = F.col("_us") > (home + 1) * F.lit(bucket_us) - F.lit(win_us)
     copies = F.when(in_last_window, F.array(home, home + 1)).otherwise(F.array(home))
-    spread = (kept.withColumn("_us", us).withColumn("_home", home)
-              .withColumn("_bucket", F.explode(copies)))
-    part = [F.col(cashier), F.col("_bucket")]
-    upto_row = Window.partitionBy(*part).orderBy("_us", tx_id).rangeBetween(
-        Window.unboundedPreceding, Window.currentRow)
-    too_old = Window.partitionBy(*part).orderBy("_us").rangeBetween(
-        Window.unboundedPreceding, -win_us)
-
-    def frame_sum(expr: Column, agg) -> Column:
-        return agg(expr).over(upto_row) - F.coalesce(agg(expr).over(too_old), F.lit(0))
-
-    out = spread
-    for name, src in sums.items():
-        n_vals = frame_sum(F.col(src), F.count)
-        total = frame_sum(F.col(src), F.sum)
-        out = out.withColumn(name, F.when(n_vals > 0, total.cast("double")))
+    spread = totals.withColumn("_home", home).withColumn("_bucket", F.explode(copies))
+    times = Window.partitionBy(cashier, "_bucket").orderBy("_us")
+    before = times.rowsBetween(Window.unboundedPreceding, -1)
+    too_old = times.rangeBetween(Window.unboundedPreceding, -win_us)
+    # what the hour holds before this very time
+    earlier = spread.select(cashier, "_us", "_home", "_bucket", *[
+        (F.coalesce(F.sum(k).over(before), F.lit(0)) - F.coalesce(F.sum(k).over(too_old), F.lit(0))).alias(f"{k}_hour")
+        for k in figures]).where("_bucket = _home").drop("_bucket", "_home")
+    tied = Window.partitionBy(cashier, "_us").orderBy(tx_id).rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    out = kept.withColumn("_rows", F.count(F.lit(1)).over(tied))
+    for i, src in enumerate(sums.values()):
+        out = out.withColumns({f"_n{i}": F.count(src).over(tied),
+                               f"_s{i}": F.coalesce(F.sum(src).over(tied), F.lit(0))})
+    out = out.join(earlier, [cashier, "_us"])
+    for i, name in enumerate(sums):
+        out = out.withColumn(name, F.when(F.col(f"_n{i}") + F.col(f"_n{i}_hour") > 0,
+                                          (F.col(f"_s{i}") + F.col(f"_s{i}_hour")).cast("double")))
     if count_name:
-        out = out.withColumn(count_name, frame_sum(F.lit(1), F.count).cast("long"))
-    return out.where(F.col("_bucket") == F.col("_home")).drop("_us", "_home", "_bucket")
+        out = out.withColumn(count_name, (F.col("_rows") + F.col("_rows_hour")).cast("long"))
+    return out.select(*rows.columns, *sums, *([count_name] if count_name else []))
 
 
 def rolling_hour_features(rows: DataFrame, **kwargs) -> DataFrame:

@@ -139,15 +139,16 @@ def latency_status(requests: DataFrame, as_of, handler: str = "/v1/predict",
     as_of], and whether it breaches ``threshold``.  Only requests that can
     fall in those windows are read, so the filter reaches the scan."""
     spark = requests.sparkSession
-    lo = F.lit(as_of) - F.expr(f"INTERVAL {lookback_seconds + window_seconds} SECONDS")
+    as_of = F.lit(as_of).cast("timestamp")  # null for an empty log
+    lo = as_of - F.expr(f"INTERVAL {lookback_seconds + window_seconds} SECONDS")
     recent = requests.where((F.col("handler") == handler) & (F.col("method") == method)
-                            & (F.col("timestamp") > lo) & (F.col("timestamp") <= F.lit(as_of)))
+                            & (F.col("timestamp") > lo) & (F.col("timestamp") <= as_of))
     windows = latency_p95(recent, window_seconds)
-    end_lo = F.lit(as_of) - F.expr(f"INTERVAL {lookback_seconds} SECONDS")
-    latest = (windows.where((F.col("window_end") > end_lo) & (F.col("window_end") <= F.lit(as_of)))
+    end_lo = as_of - F.expr(f"INTERVAL {lookback_seconds} SECONDS")
+    latest = (windows.where((F.col("window_end") > end_lo) & (F.col("window_end") <= as_of))
               .orderBy(F.col("window_end").desc()).limit(1)
               .select("window_end", "p95_s"))
-    base = spark.range(1).select(F.lit(1).alias("_k"), F.lit(as_of).cast("timestamp").alias("as_of"))
+    base = spark.range(1).select(F.lit(1).alias("_k"), as_of.alias("as_of"))
     latest = latest.withColumn("_k", F.lit(1))
     status = F.when(F.col("p95_s").isNull(), F.lit(None).cast("string")) \
         .when(F.col("p95_s") >= F.lit(threshold), F.lit("breach")).otherwise(F.lit("ok"))

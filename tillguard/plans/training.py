@@ -11,11 +11,11 @@ matching run from the store instead of fitting again."""
 
 from __future__ import annotations
 
-import os
 import uuid
 from dataclasses import dataclass, field
 
 from pyspark.ml.classification import GBTClassificationModel
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -58,7 +58,8 @@ class TrainingRun:
         return self.run_id
 
 
-_RUNS: dict[tuple[str, str], TrainingRun] = {}
+#: Runs of this application by input, then by settings; the last one is the latest.
+_RUNS: dict[tuple[str, str], dict[str, TrainingRun]] = {}
 
 INDEX_SCHEMA = ("fingerprint string, run_id string, run_dir string, model_root string, "
                 "profile_path string, features_path string, split_path string, "
@@ -66,17 +67,19 @@ INDEX_SCHEMA = ("fingerprint string, run_id string, run_dir string, model_root s
                 "train_positives long, positive_weight double, metrics map<string,double>")
 
 
-def _key(spark: SparkSession, data_dir: str) -> tuple[str, str]:
-    return spark.sparkContext.applicationId, os.path.abspath(data_dir)
+def _input_digest(spark: SparkSession, data_dir: str) -> str:
+    """Identifies the training input by the path, size and modification time of
+    each row's file, summed over all rows on the executors; rewritten data
+    differ."""
+    file = F.xxhash64("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time")
+    rows, total = transactions(spark, data_dir).select(file.alias("file")).agg(
+        F.count(F.lit(1)), F.sum(F.col("file").cast("decimal(20,0)"))).first()
+    return f"{rows}|{total}"
 
 
-def _fingerprint(spark: SparkSession, data_dir: str, params: clf.ClassifierParams,
-                 forest_params: iso.ForestParams) -> str:
-    """Identifies the training input and settings: the history's files, its
-    row count and every parameter of both models."""
-    tx = transactions(spark, data_dir)
-    files = ",".join(sorted(tx.inputFiles()))
-    return (f"{files}|{tx.count()}|{params.rounds}|{params.max_depth}|{params.learning_rate}|"
+def _settings(params: clf.ClassifierParams, forest_params: iso.ForestParams) -> str:
+    """Every parameter of both models."""
+    return (f"{params.rounds}|{params.max_depth}|{params.learning_rate}|"
             f"{params.seed}|{forest_params.trees}|{forest_params.sample_size}|"
             f"{forest_params.contamination}|{forest_params.seed}")
 
@@ -88,8 +91,10 @@ def _load_indexed(spark: SparkSession, fingerprint: str, params: clf.ClassifierP
     try:
         rows = (spark.read.schema(INDEX_SCHEMA).parquet(index)
                 .where(F.col("fingerprint") == fingerprint).orderBy("run_id").limit(1).collect())
-    except Exception:
-        return None
+    except AnalysisException as error:  # no run was ever indexed
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise
     if not rows:
         return None
     r = rows[0]
@@ -114,18 +119,24 @@ def _index_run(spark: SparkSession, fingerprint: str, run: TrainingRun) -> None:
 def train(spark: SparkSession, data_dir: str, refit: bool = False,
           params: clf.ClassifierParams | None = None,
           forest_params: iso.ForestParams | None = None) -> TrainingRun:
-    """Fit both models on the history under ``data_dir`` (once per session
-    and folder unless ``refit``) and evaluate them on the stratified holdout."""
-    key = _key(spark, data_dir)
-    if key in _RUNS and not refit:
-        return _RUNS[key]
+    """Fit both models on the history under ``data_dir`` and evaluate them on the
+    stratified holdout.  A run on the same data with the same settings is used
+    again unless ``refit``; without settings, this application's latest run on
+    the data is."""
+    digest = _input_digest(spark, data_dir)
+    runs = _RUNS.setdefault((spark.sparkContext.applicationId, digest), {})
+    if runs and params is None and forest_params is None and not refit:
+        return list(runs.values())[-1]
     params = params or clf.ClassifierParams()
     forest_params = forest_params or iso.ForestParams()
-    fingerprint = _fingerprint(spark, data_dir, params, forest_params)
+    settings = _settings(params, forest_params)
+    if settings in runs and not refit:
+        return runs[settings]
+    fingerprint = f"{digest}|{settings}"
     if not refit:
         stored_run = _load_indexed(spark, fingerprint, params)
         if stored_run is not None:
-            _RUNS[key] = stored_run
+            runs[settings] = stored_run
             return stored_run
     run_id = uuid.uuid4().hex[:12]
     run_dir = new_run_folder(spark, "training")
@@ -179,7 +190,8 @@ def train(spark: SparkSession, data_dir: str, refit: bool = False,
                       train_rows=n_train, test_rows=n_test, train_negatives=neg,
                       train_positives=pos, positive_weight=weight, metrics=metrics, params=params)
     _index_run(spark, fingerprint, run)
-    _RUNS[key] = run
+    runs.pop(settings, None)
+    runs[settings] = run
     return run
 
 

@@ -99,9 +99,10 @@ def stream_source(spark: SparkSession, path: str) -> tuple[str, str | None]:
     a folder streams that folder; a table stored as one file streams its
     parent folder filtered to that file name (file stream sources take
     folders only)."""
-    files = spark.read.parquet(path).inputFiles()
     target = path.rstrip("/")
-    if len(files) == 1 and files[0].rstrip("/").endswith(target.split("://")[-1]):
+    place = spark._jvm.org.apache.hadoop.fs.Path(target)
+    store = place.getFileSystem(spark._jsc.hadoopConfiguration())
+    if store.getFileStatus(place).isFile():
         parent, name = target.rsplit("/", 1)
         return parent, name
     return path, None

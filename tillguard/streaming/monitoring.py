@@ -1,13 +1,11 @@
 """Monitoring as checkpointed streams over the score log and request log.
 
-Sliding-window panels keep *pane* state, not window state: events are
-counted into 5-second event-time panes (``window(ts, '5 seconds')``) whose
-state the watermark bounds, and the sliding windows are assembled from the
-current pane table when read, exactly as the batch jobs do.  A 5-minute
-window refreshed every 5 seconds would otherwise copy each event into 60
-windows of state.  Late events count in their own pane as long as they
-arrive within the watermark delay (a parameter; the defaults cover the
-lateness seen in the logs).
+Sliding-window panels are built from *panes*: each micro-batch counts its
+events into 5-second event-time panes and writes them to its own folder, and
+reading sums the panes of all batches before it assembles the sliding windows,
+exactly as the batch jobs do.  No state is held between batches, so an event
+counts in its own pane however late it arrives, and a replayed batch replaces
+its counts.
 
 Running totals (tier counts, the score histogram) are global aggregates in
 update mode with a few rows of state.  High-risk alerts are a stateless
@@ -97,8 +95,8 @@ SCORE_PANE_STATE = T.StructType([T.StructField("pane", T.LongType())]
                                 + [T.StructField("batch_id", T.LongType())])
 
 
-def score_pane_stream(scores: DataFrame, delay: str) -> DataFrame:
-    d = dec.with_decisions(scores.withWatermark("scored_at", delay)).where(F.col("s").isNotNull())
+def score_panes(scores: DataFrame) -> DataFrame:
+    d = dec.with_decisions(scores).where(F.col("s").isNotNull())
     d = d.withColumn("bucket", dec.bucket_label("s"))
     return d.groupBy(F.window("scored_at", f"{mon.PANE_SECONDS} seconds").alias("pane_window")).agg(
         *[F.count_if(F.col("bucket") == F.lit(b)).alias(f"b_{i}")
@@ -107,7 +105,7 @@ def score_pane_stream(scores: DataFrame, delay: str) -> DataFrame:
 
 
 def read_heatmap(spark: SparkSession, out_dir: str) -> DataFrame:
-    panes = sinks.latest_by_key(spark, f"{out_dir}/score_panes", SCORE_PANE_STATE, ["pane"])
+    panes = sinks.summed_by_key(spark, f"{out_dir}/score_panes", SCORE_PANE_STATE, ["pane"])
     return mon.heatmap_from_panes(panes)
 
 
@@ -164,11 +162,11 @@ def run_histogram(spark: SparkSession, source: str, out_dir: str,
     return read_histogram(spark, out_dir)
 
 
-def run_heatmap(spark: SparkSession, source: str, out_dir: str, delay: str = "1 day",
+def run_heatmap(spark: SparkSession, source: str, out_dir: str,
                 max_files_per_trigger: int | None = None) -> DataFrame:
     scores = stream_table(spark, source, S.SCORE_LOG, max_files_per_trigger)
-    sinks.run_available(score_pane_stream(scores, delay), f"{out_dir}/score_panes",
-                        f"{out_dir}/_ckpt_score_panes", "update")
+    sinks.run_available(scores, f"{out_dir}/score_panes", f"{out_dir}/_ckpt_score_panes",
+                        transform=score_panes)
     return read_heatmap(spark, out_dir)
 
 
@@ -186,8 +184,8 @@ LATENCY_PANE_STATE = T.StructType([
     + [T.StructField("batch_id", T.LongType())])
 
 
-def request_pane_stream(requests: DataFrame, keys, delay: str, buckets: bool) -> DataFrame:
-    r = requests.withWatermark("timestamp", delay).withColumn("status_class", status_class("status"))
+def request_panes(requests: DataFrame, keys, buckets: bool) -> DataFrame:
+    r = requests.withColumn("status_class", status_class("status"))
     d = F.col("duration_s")
     aggs = [F.count(F.lit(1)).alias("requests")]
     if buckets:
@@ -198,30 +196,30 @@ def request_pane_stream(requests: DataFrame, keys, delay: str, buckets: bool) ->
                                               if a not in ("pane_window", *keys)])
 
 
-def run_request_rate(spark: SparkSession, source: str, out_dir: str, delay: str = "8 days",
+def run_request_rate(spark: SparkSession, source: str, out_dir: str,
                      max_files_per_trigger: int | None = None) -> DataFrame:
     requests = stream_table(spark, source, S.REQUEST_LOG, max_files_per_trigger)
-    sinks.run_available(request_pane_stream(requests, ["handler", "method", "status_class"],
-                                            delay, False),
-                        f"{out_dir}/rate_panes", f"{out_dir}/_ckpt_rate_panes", "update")
+    keys = ["handler", "method", "status_class"]
+    sinks.run_available(requests, f"{out_dir}/rate_panes", f"{out_dir}/_ckpt_rate_panes",
+                        transform=lambda batch: request_panes(batch, keys, False))
     return read_request_rate(spark, out_dir)
 
 
-def run_latency_p95(spark: SparkSession, source: str, out_dir: str, delay: str = "8 days",
+def run_latency_p95(spark: SparkSession, source: str, out_dir: str,
                     max_files_per_trigger: int | None = None) -> DataFrame:
     requests = stream_table(spark, source, S.REQUEST_LOG, max_files_per_trigger)
-    sinks.run_available(request_pane_stream(requests, ["handler", "method"], delay, True),
-                        f"{out_dir}/latency_panes", f"{out_dir}/_ckpt_latency_panes", "update")
+    sinks.run_available(requests, f"{out_dir}/latency_panes", f"{out_dir}/_ckpt_latency_panes",
+                        transform=lambda batch: request_panes(batch, ["handler", "method"], True))
     return read_latency_p95(spark, out_dir)
 
 
 def read_request_rate(spark: SparkSession, out_dir: str) -> DataFrame:
-    panes = sinks.latest_by_key(spark, f"{out_dir}/rate_panes", RATE_PANE_STATE,
+    panes = sinks.summed_by_key(spark, f"{out_dir}/rate_panes", RATE_PANE_STATE,
                                 ["pane", "handler", "method", "status_class"])
     return mon.request_rate_from_panes(panes)
 
 
 def read_latency_p95(spark: SparkSession, out_dir: str) -> DataFrame:
-    panes = sinks.latest_by_key(spark, f"{out_dir}/latency_panes", LATENCY_PANE_STATE,
+    panes = sinks.summed_by_key(spark, f"{out_dir}/latency_panes", LATENCY_PANE_STATE,
                                 ["pane", "handler", "method"])
     return mon.latency_p95_from_panes(panes)

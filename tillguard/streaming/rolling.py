@@ -1,36 +1,24 @@
 """Trailing-hour features kept live per cashier as records stream in.
 
-``groupBy(cashier).applyInPandasWithState`` holds each cashier's recent
-records (time, id, voids, no-sales, feed id) in checkpointed state.  When
-records arrive -- in any order -- the job computes the frame of every new
-record and re-emits every stored record whose frame a new record enters
-(stored records with time in [earliest new, latest new + 1 h)).  The sink
-keeps the latest emission per feed_id, so the final table equals the batch
-trailing-hour features over the same records.
-
-State is bounded by time, not by count: a cashier keeps only records
-younger than its latest record minus (window + allowed lateness).  Records
-later than the allowed lateness would see a pruned frame; the lateness is a
-parameter (default 8 hours, above the feed's worst lateness of 6 hours)."""
+Each micro-batch adds its valid records to a table and recomputes, with the
+batch operator, only the cashier hours that it touches: a record changes the
+frames of its cashier's records within the hour after it.  Those rows are
+written again, and reading takes the latest version per record.  Nothing is
+forgotten, so the result equals the batch features whatever order or lateness
+the records arrive in, and no cashier's records gather in one Python worker."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from .. import schemas as S
+from ..operators.features import rolling_hour_features
 from ..sources import live_feed as lf
 from . import sinks
 from .ingest import feed_stream
 
-_US = 1_000_000
-
 OUTPUT = T.StructType([
     T.StructField("feed_id", T.LongType()), T.StructField("transaction_id", T.StringType()),
     T.StructField("cashier_id", T.StringType()), T.StructField("timestamp", T.TimestampType()),
@@ -40,109 +28,48 @@ OUTPUT = T.StructType([
     T.StructField("rolling_no_sale_rate", T.DoubleType()),
 ])
 SINK_SCHEMA = T.StructType(OUTPUT.fields + [T.StructField("batch_id", T.LongType())])
-
-STATE = T.StructType([
-    T.StructField("feed_ids", T.ArrayType(T.LongType())),
-    T.StructField("tx_ids", T.ArrayType(T.StringType())),
-    T.StructField("ts_us", T.ArrayType(T.LongType())),
-    T.StructField("voids", T.ArrayType(T.DoubleType())),
-    T.StructField("no_sales", T.ArrayType(T.DoubleType())),
-])
-
-_COLS = ["feed_id", "transaction_id", "ts_us", "void", "no_sale"]
-
-
-def frame_features(records: pd.DataFrame, emit: np.ndarray, window_us: int) -> pd.DataFrame:
-    """Trailing-window sums for the records flagged in ``emit``; the frame of
-    r holds records with time in (t - window, t] whose (time, id) is not after
-    r's.  ``records`` must be sorted by (ts_us, transaction_id)."""
-    ts = records["ts_us"].to_numpy()
-    ids = records["transaction_id"].to_numpy()
-    n = len(records)
-    # end (exclusive) of each row's (time, id) tie group
-    new_group = np.ones(n, dtype=bool)
-    new_group[1:] = (ts[1:] != ts[:-1]) | (ids[1:] != ids[:-1])
-    group = np.cumsum(new_group) - 1
-    group_end = np.zeros(group[-1] + 1, dtype=np.int64) if n else np.zeros(0, dtype=np.int64)
-    np.maximum.at(group_end, group, np.arange(n) + 1)
-    hi = group_end[group]
-    lo = np.searchsorted(ts, ts - window_us, side="right")
-
-    def window_sum(values: np.ndarray):
-        known = ~np.isnan(values)
-        csum = np.concatenate([[0.0], np.cumsum(np.where(known, values, 0.0))])
-        ccount = np.concatenate([[0], np.cumsum(known)])
-        total = csum[hi] - csum[lo]
-        count = ccount[hi] - ccount[lo]
-        return np.where(count > 0, total, np.nan)
-
-    voids = window_sum(records["void"].to_numpy(dtype=np.float64))
-    no_sales = window_sum(records["no_sale"].to_numpy(dtype=np.float64))
-    txns = hi - lo
-    out = records.loc[emit, ["feed_id", "transaction_id", "ts_us"]].copy()
-    out["rolling_void_count"] = voids[emit]
-    out["rolling_no_sale_count"] = no_sales[emit]
-    out["rolling_txn_count"] = txns[emit].astype(np.int64)
-    out["rolling_no_sale_rate"] = no_sales[emit] / txns[emit]
-    return out
-
-
-def _update(window_us: int, keep_us: int):
-    def update(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-        (cashier,) = key
-        new = pd.concat(list(batches), ignore_index=True)[_COLS]
-        if state.exists:
-            f, t, ts, v, ns = state.get
-            old = pd.DataFrame({"feed_id": f, "transaction_id": t, "ts_us": ts,
-                                "void": v, "no_sale": ns})
-        else:
-            old = pd.DataFrame({c: [] for c in _COLS})
-        old["_new"] = False
-        new = new.assign(_new=True)
-        allrec = pd.concat([old, new], ignore_index=True)
-        allrec["ts_us"] = allrec["ts_us"].astype(np.int64)
-        allrec["void"] = pd.to_numeric(allrec["void"], errors="coerce").astype(np.float64)
-        allrec["no_sale"] = pd.to_numeric(allrec["no_sale"], errors="coerce").astype(np.float64)
-        allrec = allrec.sort_values(["ts_us", "transaction_id"], kind="mergesort").reset_index(drop=True)
-        lo_new, hi_new = new["ts_us"].min(), new["ts_us"].max()
-        emit = (allrec["_new"] | ((allrec["ts_us"] >= lo_new)
-                                  & (allrec["ts_us"] < hi_new + window_us))).to_numpy()
-        out = frame_features(allrec, emit, window_us)
-        latest = int(allrec["ts_us"].max())
-        kept = allrec[allrec["ts_us"] > latest - keep_us]
-        state.update((kept["feed_id"].astype(np.int64).tolist(), kept["transaction_id"].tolist(),
-                      kept["ts_us"].astype(np.int64).tolist(),
-                      [None if np.isnan(x) else float(x) for x in kept["void"]],
-                      [None if np.isnan(x) else float(x) for x in kept["no_sale"]]))
-        out.insert(2, "cashier_id", cashier)
-        out["timestamp"] = pd.to_datetime(out.pop("ts_us"), unit="us", utc=True)
-        yield out[[f.name for f in OUTPUT.fields]]
-    return update
-
-
-def rolling_updates(records: DataFrame, window_seconds: int = S.ROLLING_WINDOW_SECONDS,
-                    lateness_seconds: int = 8 * 3600) -> DataFrame:
-    """Stateful per-cashier trailing-window features over a stream of
-    records (feed_id, transaction_id, cashier_id, timestamp, void_count,
-    no_sale_count); emits new rows and re-emits rows whose frame changed."""
-    rows = records.where(F.col("cashier_id").isNotNull() & F.col("timestamp").isNotNull()).select(
-        "cashier_id", "feed_id", "transaction_id", F.unix_micros("timestamp").alias("ts_us"),
-        F.col("void_count").cast("double").alias("void"),
-        F.col("no_sale_count").cast("double").alias("no_sale"))
-    window_us = window_seconds * _US
-    keep_us = (window_seconds + lateness_seconds) * _US
-    return rows.groupBy("cashier_id").applyInPandasWithState(
-        _update(window_us, keep_us), OUTPUT, STATE, "update", GroupStateTimeout.NoTimeout)
+RECORDS = ("feed_id long, transaction_id string, cashier_id string, timestamp timestamp, "
+           "void_count double, no_sale_count double, hour long, batch_id long")
+
+
+def rolling_writer(out_dir: str, window_seconds: int = S.ROLLING_WINDOW_SECONDS):
+    """A foreachBatch function that stores a batch's records and writes the
+    features of every record whose frame they enter."""
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        records = f"{out_dir}/records"
+        known = lf.valid_requests(batch).where(
+            F.col("cashier_id").isNotNull() & F.col("timestamp").isNotNull())
+        known.select("feed_id", "transaction_id", "cashier_id", "timestamp",
+                     F.col("void_count").cast("double"), F.col("no_sale_count").cast("double"),
+                     F.floor(F.unix_seconds("timestamp") / F.lit(window_seconds)).alias("hour")) \
+            .write.mode("overwrite").parquet(f"{records}/batch_id={batch_id}")
+        table = spark.read.schema(RECORDS).parquet(records).where(F.col("batch_id") <= batch_id)
+        new = table.where(F.col("batch_id") == batch_id).select("cashier_id", "hour").distinct()
+        first, last = new.agg(F.min("hour"), F.max("hour")).first()
+        if first is None:
+            return
+        # frames of the touched hour and the next one change; they reach one hour back
+        near = new.select("cashier_id", F.explode(F.array(*[
+            F.struct((F.col("hour") + d).alias("hour"), F.lit(d >= 0).alias("changed"))
+            for d in (-1, 0, 1)])).alias("x")).groupBy("cashier_id", "x.hour").agg(
+                F.max("x.changed").alias("changed"))
+        rows = table.where(F.col("hour").between(first - 1, last + 1)).join(near, ["cashier_id", "hour"])
+        features = rolling_hour_features(rows.drop("batch_id"), window_seconds=window_seconds)
+        features.where("changed").select(*[F.col(f.name).cast(f.dataType) for f in OUTPUT.fields]) \
+            .write.mode("overwrite").parquet(f"{out_dir}/rolling/batch_id={batch_id}")
+    return write
 
 
 def run_stream_rolling(spark: SparkSession, source: str, out_dir: str,
-                       max_files_per_trigger: int | None = None,
-                       lateness_seconds: int = 8 * 3600) -> DataFrame:
+                       max_files_per_trigger: int | None = None) -> DataFrame:
     """Keep live rolling features for the valid records under ``source``
     (checkpointed; a later call resumes) and return the current table."""
-    valid = lf.valid_requests(feed_stream(spark, source, max_files_per_trigger))
-    updates = rolling_updates(valid, lateness_seconds=lateness_seconds)
-    sinks.run_available(updates, f"{out_dir}/rolling", f"{out_dir}/_ckpt_rolling", "update")
+    query = (feed_stream(spark, source, max_files_per_trigger).writeStream
+             .foreachBatch(rolling_writer(out_dir))
+             .option("checkpointLocation", f"{out_dir}/_ckpt_rolling")
+             .trigger(availableNow=True).start())
+    query.awaitTermination()
     return read_stream_rolling(spark, out_dir)
 
 

@@ -53,3 +53,10 @@ def latest_by_key(spark: SparkSession, path: str, schema, keys: Sequence[str]) -
     latest = rows.groupBy(*keys).agg(
         F.max_by(F.struct(*values), F.col("batch_id")).alias("_v"))
     return latest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
+
+
+def summed_by_key(spark: SparkSession, path: str, schema, keys: Sequence[str]) -> DataFrame:
+    """The total of each key over the partial counts of all batches."""
+    rows = read_batches(spark, path, schema)
+    return rows.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in rows.columns
+                                     if c not in keys and c != "batch_id"])
