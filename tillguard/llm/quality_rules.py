@@ -147,9 +147,12 @@ def ablations(ledger: DataFrame, policy: str = DEFAULT_POLICY) -> DataFrame:
 
 def keep_good_documents(docs: DataFrame, policy: str = DEFAULT_POLICY) -> DataFrame:
     """The rows of ``docs`` whose text passes the policy, columns unchanged."""
-    text = "__judged"
+    text, turn = "__judged", "__turn"
     ledger = rule_ledger(docs.select(F.struct(*docs.columns).alias("__row"), F.col("text").alias(text)), text)
-    return ledger.where(passes(policy)).select("__row.*")
+    # a filter moves below projections and would repeat their work inside each rule;
+    # it stays where it is when it reads a row number
+    ledger = ledger.withColumn(turn, F.monotonically_increasing_id())
+    return ledger.where(passes(policy) & (F.col(turn) >= 0)).select("__row.*")
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
