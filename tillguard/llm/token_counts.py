@@ -109,7 +109,8 @@ def token_counts(docs: DataFrame, tokenizer_file: str, cache: str) -> DataFrame:
     missing = rows.groupBy("digest").agg(F.min("doc_id").alias("doc_id")).join(known(), "digest", "left_anti")
     texts = (docs.select("doc_id", text.alias("text")).join(missing, "doc_id")
              .where(F.unhex(F.sha2("text", 256)) == F.col("digest")))
-    new = _counted(texts, definition).select(F.lit(version).alias("tokenizer"), "digest", "n_tokens")
+    new = (_counted(texts, definition).groupBy("digest").agg(F.min("n_tokens").alias("n_tokens"))
+           .select(F.lit(version).alias("tokenizer"), "digest", "n_tokens"))
     new.write.mode("append").parquet(cache)
     return rows.join(known(), "digest").select("doc_id", "n_bytes", "n_tokens")
 
