@@ -110,3 +110,33 @@ def test_stream_ingest_resumes_without_loss_or_repeats(spark, sf001):
     assert sorted(ids) == sorted(table.column("feed_id").to_pylist())
     batch = lf.valid_requests(lp.live_feed(spark, sf001))
     assert sorted(map(tuple, valid.collect())) == sorted(map(tuple, batch.collect()))
+
+
+@pytest.mark.parametrize("change,reason", [
+    (('"item_count": 3', '"item_count": "12d"'), "item_count: must be a whole number"),
+    (('"total_amount": 5.5', '"total_amount": "12f"'), "total_amount: must be a number"),
+    (("}", "} and more"), "malformed JSON"),
+    (("}", "}, {}"), "malformed JSON"),
+    (('"item_count": 3', '"item_count": 9007199254740993'), None),
+])
+def test_number_text_and_trailing_text(spark, change, reason):
+    """A made-up record with one change each."""
+    from tillguard.sources import live_feed as source
+    payload = ('{"transaction_id": "T1", "cashier_id": "C1", "timestamp": "2026-04-01 10:00:00", "item_count": 3, '
+               '"total_amount": 5.5, "void_count": 0, "no_sale_count": 0, "weight_variance": 0.5}')
+    feed = spark.createDataFrame([(1, payload.replace(*change))], "feed_id long, payload string")
+    row = source.parse_requests(feed.selectExpr("feed_id", "current_timestamp() AS received_at", "payload")).first()
+    assert row.reason == reason
+    if reason is None:
+        assert row.item_count == 9007199254740993
+
+
+def test_empty_logs_give_one_row(spark, sf001):
+    from tillguard.operators import evaluation, monitoring
+    from tillguard.sources import tables
+    empty = tables.request_log(spark, sf001).limit(0)
+    assert monitoring.latency_status(empty, None).collect()[0].asDict() == {
+        "as_of": None, "window_end": None, "p95_s": None, "status": None}
+    scores = tables.score_log(spark, sf001).limit(0)
+    got = evaluation.average_precision(scores).first()
+    assert (got.average_precision, got.positives, got.rows) == (None, 0, 0)
