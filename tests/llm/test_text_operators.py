@@ -93,6 +93,16 @@ def test_near_copies(docs):
     assert near_copies.drop_near_copies(docs.dropDuplicates(["doc_id"])).count() == len(set(group.values()))
 
 
+def test_copies_without_an_id(spark):
+    """Null sorts first among equal texts; near copies are told apart by id only."""
+    a, b, c = prose(21, 90), prose(22, 90), prose(23, 90)
+    rows = spark.createDataFrame([(None, a), (None, b), (None, b), (1, a), (2, c), (3, c), (4, None)], "doc_id long, text string")
+    left = exact_copies.drop_exact_copies(rows).collect()
+    assert Counter(r.text for r in left) == Counter([a, b, c, None])
+    left = near_copies.drop_near_copies(rows).collect()
+    assert Counter((r.doc_id, r.text) for r in left) == Counter([(None, a), (None, b), (None, b), (1, a), (2, c), (4, None)])
+
+
 def test_trie_links_equal_all_pairs():
     r = random.Random(4)
     centres = [r.getrandbits(64) for _ in range(20)]
@@ -189,6 +199,7 @@ def test_token_counts_and_cache(spark, docs, tmp_path):
     file, cache = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), str(tmp_path / "counts")
     plain = Tokenizer.from_file(file)
     rows = docs.withColumn("text", F.when(F.col("doc_id") == 12, "a<|endoftext|> b").otherwise(F.col("text")))
+    rows = rows.withColumn("doc_id", F.when(F.col("doc_id") != 11, F.col("doc_id")))
     want = {i: len(plain.encode(t, add_special_tokens=False)) for i, t in text_of(rows).items()}
     for _ in range(2):
         got = token_counts.token_counts(rows, file, cache)

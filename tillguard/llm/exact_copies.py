@@ -65,12 +65,14 @@ def exact_copies(docs: DataFrame) -> DataFrame:
 def drop_exact_copies(docs: DataFrame) -> DataFrame:
     """``docs`` without the rows whose text an earlier ``doc_id`` has.
 
-    Rows that repeat both id and text count as one document."""
-    kept = exact_copies(docs).where("kept").select("doc_id", F.col("text_sha256").alias("__sha"))
+    Rows that repeat both id and text count as one document; rows without an id
+    are compared like others."""
+    kept = exact_copies(docs).where("kept").select(F.col("doc_id").alias("__id"), F.col("text_sha256").alias("__kept"))
     digest = F.sha2(normalised(F.col("text")), 256)
     own = docs.withColumn("__sha", digest)
     first = F.row_number().over(Window.partitionBy("doc_id", "__sha").orderBy("doc_id"))
-    return (own.join(kept, ["doc_id", "__sha"]).withColumn("__copy", first)
+    same = F.col("doc_id").eqNullSafe(F.col("__id")) & (F.col("__sha") == F.col("__kept"))
+    return (own.join(kept, same).withColumn("__copy", first)
             .where("__copy = 1").select(*docs.columns))
 
 

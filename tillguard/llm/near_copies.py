@@ -141,13 +141,14 @@ def near_copies(docs: DataFrame, budget: int = MAX_BITS) -> DataFrame:
     smallest ``doc_id`` in it.
 
     Null and wordless texts have fingerprint zero and are linked like others.
-    Rows that share a ``doc_id`` are one document, whatever their texts."""
+    Rows that share a ``doc_id`` are one document, whatever their texts. Rows
+    without an id link nothing; their group is that of rows with their fingerprint."""
     rows = stored(docs.select("doc_id", fingerprints("text").alias("fp")))
     prints = rows.groupBy("fp").agg(F.min("doc_id").alias("node"))
     prints = stored(prints)
     shared = (rows.join(prints, "fp").where("doc_id <> node").select(F.col("doc_id").alias("a"), F.col("node").alias("b")))
     repeated = rows.groupBy("doc_id").agg(F.min("fp").alias("x"), F.max("fp").alias("y")).where("x <> y")
-    edges = fingerprint_links(prints, budget)
+    edges = fingerprint_links(prints.where("node is not null"), budget)
     if not repeated.isEmpty():
         edges = edges.union(shared)
     groups = components(edges).withColumnRenamed("node", "member")
@@ -157,9 +158,10 @@ def near_copies(docs: DataFrame, budget: int = MAX_BITS) -> DataFrame:
 
 
 def drop_near_copies(docs: DataFrame, budget: int = MAX_BITS) -> DataFrame:
-    """One document of each group: the one with the smallest ``doc_id``."""
-    kept = near_copies(docs, budget).where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").select(*docs.columns)
+    """One document of each group: the one with the smallest ``doc_id``. Rows
+    without an id stay, as nothing tells them apart."""
+    copies = near_copies(docs, budget).where("doc_id <> component_id").select("doc_id")
+    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
 
 
 def document_near_copies(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -92,9 +92,9 @@ def token_counts(docs: DataFrame, tokenizer_file: str, cache: str) -> DataFrame:
     """``doc_id``, bytes and tokens of every row of ``docs``.
 
     ``cache`` is the folder of the digest table; it is made when missing. Null
-    texts are empty and have no tokens. Repeated rows each get their count. Two
-    runs may append the same digest: counts for a digest are equal, and are
-    read once."""
+    texts are empty and have no tokens. Repeated rows and rows without an id
+    each get their count. Two runs may append the same digest: counts for a
+    digest are equal, and are read once."""
     spark = docs.sparkSession
     with open(tokenizer_file, encoding="utf-8") as f:
         definition = f.read()
@@ -106,9 +106,9 @@ def token_counts(docs: DataFrame, tokenizer_file: str, cache: str) -> DataFrame:
     digest = F.unhex(F.sha2(text, 256))
     rows = stored(docs.select("doc_id", F.octet_length(text).cast("long").alias("n_bytes"), digest.alias("digest")))
     # one document stands for each text that the cache lacks; only its text is moved
-    missing = rows.groupBy("digest").agg(F.min("doc_id").alias("doc_id")).join(known(), "digest", "left_anti")
-    texts = (docs.select("doc_id", text.alias("text")).join(missing, "doc_id")
-             .where(F.unhex(F.sha2("text", 256)) == F.col("digest")))
+    missing = rows.groupBy("digest").agg(F.min("doc_id").alias("id")).join(known(), "digest", "left_anti")
+    texts = (docs.select("doc_id", text.alias("text"), digest.alias("own"))
+             .join(missing, F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("own") == F.col("digest"))))
     new = (_counted(texts, definition).groupBy("digest").agg(F.min("n_tokens").alias("n_tokens"))
            .select(F.lit(version).alias("tokenizer"), "digest", "n_tokens"))
     new.write.mode("append").parquet(cache)
