@@ -8,10 +8,14 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from .. import schemas as S
 from ..operators import features as ft
+from ..operators.columns import conform_columns
 from ..operators.ranking import with_positions
 from ..session import new_run_folder
+from ..sources.files import read_csv
 from ..sources.tables import transactions
+from .history import publish_split
 
 
 def rolling_hour_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,14 +70,45 @@ def cashier_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def build_feature_table(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Raw history to the 14-column feature table and the cashier profile.
+    """Raw history to the 14-column feature table and the cashier profile."""
+    return write_feature_table(transactions(spark, data_dir), out_dir)
+
+
+#: Source columns without which a feature can't be made; other columns need only themselves.
+FEATURE_SOURCES = {
+    "rolling_void_count": ("void_count",), "rolling_no_sale_count": ("no_sale_count",),
+    "rolling_no_sale_rate": ("no_sale_count",), "void_item_ratio": ("void_count", "item_count"),
+    "weight_variance_zscore": ("weight_variance",),
+}
+
+
+def features_from_published_history(spark: SparkSession, data_dir: str, history: str | None = None) -> DataFrame:
+    """The feature table made from a published history CSV (by default, the
+    split is published first), so that no live transaction enters a frame or a
+    profile.
+
+    The file must have ids, cashiers and times.  Features for which it lacks a
+    column are 0 in every row, and a warning names them."""
+    rows = read_csv(spark, history or publish_split(spark, data_dir)["history"])
+    lacking = {f.name: f.dataType for f in S.TRANSACTIONS if f.name not in rows.columns}
+    if needed := lacking.keys() & {"transaction_id", "cashier_id", "timestamp"}:
+        raise ValueError(f"the history file lacks {', '.join(sorted(needed))}")
+    out = write_feature_table(rows.withColumns({c: F.lit(None).cast(t) for c, t in lacking.items()}))
+    kinds = {f.name: f.dataType for f in out.schema}
+    whole = [c for c in out.columns if not lacking.keys() & {c, *FEATURE_SOURCES.get(c, ())}]
+    return conform_columns(out.select(*whole), S.FEATURE_COLUMNS).select(
+        *[F.col(c).cast(kinds[c]) for c in S.FEATURE_COLUMNS])
+
+
+def write_feature_table(tx: DataFrame, out_dir: str | None = None) -> DataFrame:
+    """Store the feature table and the cashier profile of raw transactions.
 
     Writes, under ``out_dir`` (a fresh workspace folder by default): the
     feature table ordered by cashier then time (range-partitioned, so files
     follow that order without a single-task sort), the profile, and the rows
     set aside for lacking a cashier or a time.  Returns the written table."""
+    spark = tx.sparkSession
     out_dir = out_dir or new_run_folder(spark, "feature_table")
-    tx = transactions(spark, data_dir)
     feats, profile = ft.feature_table(tx)
     order = [F.col("cashier_id"), F.col("timestamp"), F.col("transaction_id")]
     n = int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -219,6 +254,15 @@ SELECT transaction_id, cashier_id, "timestamp", is_fraud, item_count, total_amou
 FROM features
 """
 
+FEATURES_FROM_PUBLISHED_HISTORY_SQL = """
+WITH ordered AS (
+  SELECT *, row_number() OVER (ORDER BY "timestamp" NULLS LAST, transaction_id) AS position, count(*) OVER () AS n
+  FROM main.pos_transactions
+), pos_transactions AS (
+  SELECT * EXCLUDE (position, n) FROM ordered WHERE position <= (4 * n) // 5
+)
+SELECT * FROM (""" + BUILD_FEATURE_TABLE_SQL + ")"
+
 MODEL_INPUTS_SQL = _FEATURE_CTE + """
 SELECT transaction_id, is_fraud,
        [CAST(item_count AS DOUBLE), total_amount, CAST(void_count AS DOUBLE),

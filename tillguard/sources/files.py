@@ -10,6 +10,9 @@ from pyspark.sql import types as T
 from ..schemas import TRANSACTIONS
 
 CSV_TIMESTAMP = "yyyy-MM-dd HH:mm:ss.SSSSSS"
+# quotes are doubled, times are UTC and ids keep their blanks, so that reading gives back what was written
+CSV_OPTIONS = {"header": True, "escape": '"', "timeZone": "UTC", "timestampFormat": CSV_TIMESTAMP,
+               "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 JSON_TIMESTAMP = "yyyy-MM-dd HH:mm:ss"
 
 
@@ -17,17 +20,22 @@ def write_csv(df: DataFrame, path: str) -> None:
     """Write a header CSV (no index column) to a new path; timestamps keep
     microseconds and text keeps its blanks (ids like 'C012 ' are distinct
     cashiers).  An existing path is an error, never replaced."""
-    (df.write.mode("errorifexists").option("header", True)
-     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-     .option("timestampFormat", CSV_TIMESTAMP).csv(path))
+    df.write.mode("errorifexists").options(**CSV_OPTIONS).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType = TRANSACTIONS) -> DataFrame:
     """Read a header CSV with a declared schema; malformed rows fail the read
-    instead of turning into NULLs."""
-    return (spark.read.schema(schema).option("header", True).option("mode", "FAILFAST")
-            .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-            .option("timestampFormat", CSV_TIMESTAMP).csv(path))
+    instead of turning into NULLs.  Columns that the header lacks are left out.
+
+    Only an unquoted empty field is null, a quoted one is empty text: the null
+    marker is a text that no field holds.  Quoted fields may span lines, so
+    each file is read by one task."""
+    reader = spark.read.options(**CSV_OPTIONS)
+    kinds = {f.name: f.dataType for f in schema}
+    found = T.StructType([T.StructField(c, kinds.get(c, T.StringType())) for c in reader.csv(path).columns])
+    rows = (reader.schema(found).option("mode", "FAILFAST").option("multiLine", True)
+            .option("nullValue", "\x00null\x00").option("emptyValue", "").csv(path))
+    return rows.select(*[c for c in kinds if c in found.names])
 
 
 def write_json_records(df: DataFrame, path: str, ts_columns=("timestamp",)) -> None:
