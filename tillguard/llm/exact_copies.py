@@ -67,13 +67,12 @@ def drop_exact_copies(docs: DataFrame) -> DataFrame:
 
     Rows that repeat both id and text count as one document; rows without an id
     are compared like others."""
-    kept = exact_copies(docs).where("kept").select(F.col("doc_id").alias("__id"), F.col("text_sha256").alias("__kept"))
-    digest = F.sha2(normalised(F.col("text")), 256)
-    own = docs.withColumn("__sha", digest)
-    first = F.row_number().over(Window.partitionBy("doc_id", "__sha").orderBy("doc_id"))
-    same = F.col("doc_id").eqNullSafe(F.col("__id")) & (F.col("__sha") == F.col("__kept"))
-    return (own.join(kept, same).withColumn("__copy", first)
-            .where("__copy = 1").select(*docs.columns))
+    # one key for id and text, without the id where it is null: join and row number share a shuffle
+    key = lambda sha: F.concat_ws(":", sha, F.col("doc_id")).alias("__key")
+    kept = exact_copies(docs).where("kept").select(key(F.col("text_sha256")))
+    own = docs.select("*", key(F.sha2(normalised(F.col("text")), 256)))
+    first = F.row_number().over(Window.partitionBy("__key").orderBy("__key"))
+    return own.join(kept, "__key").withColumn("__copy", first).where("__copy = 1").select(*docs.columns)
 
 
 def document_copies(spark: SparkSession, data_dir: str) -> DataFrame:
