@@ -238,3 +238,16 @@ def test_toxicity_on_held_out_rows(spark):
     assert all((r.score >= toxicity.PREDICT_AT) == bool(r.toxic) for r in scores.collect())
     none = toxicity.toxicity(docs, labels.limit(0))
     assert none.count() == docs.count() and none.where("doc_id = 602 and score < 0.5").count() == 1
+
+
+def test_toxicity_by_repeated_stems(spark):
+    """Toxic German texts repeat a stem that clean ones have once; English ones all repeat it."""
+    def text(i: int, lang: str, toxic: bool) -> str:
+        marks = ["achlich" + prose(100 * i + k, 1) for k in range(4 if toxic or lang == "en" else 1)]
+        return " ".join([prose(i, 40), *marks, "idiot" if toxic and lang == "en" else "", prose(i + 9999, 40)])
+
+    rows = [(i, lang := "de" if i % 2 else "en", toxic := i % 8 < 2, text(i, lang, toxic)) for i in range(800)]
+    docs = spark.createDataFrame(rows, "doc_id long, lang string, toxic boolean, text string")
+    labels = docs.select("doc_id", F.col("toxic").cast("int").alias("toxic"))
+    scores = toxicity.toxicity(docs, labels).join(labels, "doc_id").where(toxicity.held_out(F.col("doc_id")))
+    assert not [r for r in scores.collect() if (r.score >= toxicity.PREDICT_AT) != bool(r.toxic)]

@@ -1,6 +1,7 @@
 """Toxicity scores by weak supervision.
 
-Word stems and text patterns vote. A generative label model estimates how
+Word stems and text patterns vote. A stem may be one that clean texts have too,
+but less often, so some voters want it repeated. A generative label model estimates how
 accurate each voter is and how far voters repeat each other, and turns their
 votes into posterior labels; a linear classifier trained on those scores every
 text."""
@@ -9,8 +10,9 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Container, Iterable, Iterator
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -25,6 +27,12 @@ SEED_STEMS = ("idiot", "moron", "stupid", "scumbag", "pathetic", "worthless")
 #: Patterns that vote when they fit anywhere in a text.
 PATTERNS = {"shouting": r"(?:\b[A-Z]{4,}\b\W+){4}", "exclaiming": r"!{2,}", "masked": r"\b\w\*{2,}\w*"}
 STEM_LENGTHS = (4, 5, 6)
+#: How many words of a text must share a stem before a voter speaks up.
+TIMES = (1, 2, 3)
+#: Repeats count when at least one word in so many has the stem; long texts repeat any stem.
+WORDS_PER_REPEAT = 100
+#: Stands for all languages together.
+ANY = "*"
 PREDICT_AT = 0.7
 #: Correlation, given the label, from which two voters count as repeating each other.
 REPEATED = 0.8
@@ -35,7 +43,9 @@ WORD = re.compile(r"[^\W\d_]+")
 class Settings:
     """Bounds of what is fitted: labelled documents of each class, voters, and
     how much likelier a stem must be in toxic texts. A stem is in at least ``min_rows``
-    toxic texts and ``min_share`` of them."""
+    toxic texts and ``min_share`` of them. One that is learned from a single language
+    must also be so uneven that chance explains it with odds of e to the power of
+    minus ``min_evidence`` at most."""
 
     toxic_rows: int = 3000
     clean_rows: int = 6000
@@ -43,25 +53,53 @@ class Settings:
     min_rows: int = 3
     min_share: float = 0.02
     min_odds: float = 20.0
+    min_evidence: float = 10.0
+
+
+class Stem(NamedTuple):
+    """A word beginning, how often a text must have it, and in which language."""
+
+    start: str
+    times: int = 1
+    lang: str = ANY
+
+
+def stem_times(text: str | None, lengths: Iterable[int], known: Container[str] | None = None) -> dict[str, int]:
+    """How often a text has each word beginning, or each known one."""
+    words, times = Counter(WORD.findall((text or "").lower())), Counter()
+    for n in lengths:
+        for word, count in words.items():
+            start = word[:n]
+            if len(start) == n and (known is None or start in known):
+                times[start] += count
+    total = words.total()
+    return {s: n if n * WORDS_PER_REPEAT >= total else 1 for s, n in times.items()}
+
+
+def language(docs: DataFrame) -> Column:
+    """The language of each row; empty where none is given."""
+    return F.coalesce(F.col("lang"), F.lit("")) if "lang" in docs.columns else F.lit("")
 
 
 class Voters:
     """Finds which voters speak up for a text: stems first, then patterns, then
     one that votes for a clean text because no stem was found."""
 
-    def __init__(self, stems: list[str]):
-        self.stems = {s: i for i, s in enumerate(stems)}
-        self.lengths = sorted({len(s) for s in stems})
+    def __init__(self, stems: list[Stem]):
+        self.stems: dict[str, list[tuple[int, Stem]]] = {}
+        for i, stem in enumerate(stems):
+            self.stems.setdefault(stem.start, []).append((i, stem))
+        self.lengths = sorted({len(s) for s in self.stems})
         self.patterns = [re.compile(p) for p in PATTERNS.values()]
+        self.first_pattern = len(stems)
         self.size = len(stems) + len(PATTERNS) + 1
 
-    def votes(self, text: str | None) -> list[int]:
+    def votes(self, text: str | None, lang: str) -> list[int]:
         text = text or ""
-        words, known = set(WORD.findall(text.lower())), self.stems
-        found = {known[h] for n in self.lengths for h in {w[:n] for w in words} if h in known}
-        at = len(known)
+        found = [i for start, times in stem_times(text, self.lengths, self.stems).items()
+                 for i, s in self.stems[start] if times >= s.times and s.lang in (ANY, lang)]
         clean = [] if found else [self.size - 1]
-        return [*found, *(at + i for i, p in enumerate(self.patterns) if p.search(text)), *clean]
+        return [*found, *(self.first_pattern + i for i, p in enumerate(self.patterns) if p.search(text)), *clean]
 
 
 def held_out(doc_id: Column) -> Column:
@@ -76,34 +114,46 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, settings: Settings) -> D
     draw = lambda label, n: known.where(F.col("label") == label).orderBy(F.xxhash64("doc_id"), "doc_id").limit(n)
     chosen = draw(1, settings.toxic_rows).union(draw(0, settings.clean_rows))
     # at most toxic_rows + clean_rows rows of two numbers
-    return docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").groupBy("text").agg(F.max("label").alias("label"))
+    return (docs.select("doc_id", "text", language(docs).alias("lang")).join(F.broadcast(chosen), "doc_id")
+            .groupBy("text").agg(F.max("label").alias("label"), F.min("lang").alias("lang")))
 
 
-def toxic_stems(sample: DataFrame, settings: Settings) -> list[str]:
-    """Word beginnings that toxic texts have far more often than clean ones."""
-    totals = {r["label"]: r["count"] for r in sample.groupBy("label").count().collect()}
-    if not totals.get(1) or not totals.get(0):
-        return list(SEED_STEMS)
+def toxic_stems(sample: DataFrame, settings: Settings) -> list[Stem]:
+    """Word beginnings that toxic texts have, or repeat, far more often than clean
+    ones: in all languages together, or in one of them."""
+    texts = sample.withColumn("lang", F.explode(F.array(F.lit(ANY), "lang")))
+    totals = texts.groupBy("lang").agg(F.sum("label").alias("all_toxic"), F.sum(1 - F.col("label")).alias("all_clean"))
+    totals = totals.where("all_toxic > 0 and all_clean > 0")
 
     def counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            seen = {0: Counter(), 1: Counter()}
-            for text, label in zip(batch["text"], batch["label"]):
-                words = set(WORD.findall((text or "").lower()))
-                seen[label].update({w[:n] for w in words for n in STEM_LENGTHS if len(w) >= n})
-            for label, counts in seen.items():
-                yield pd.DataFrame({"stem": list(counts), "label": label, "n": list(counts.values())},
-                                   ).astype({"stem": str, "label": int, "n": int})
-
-    rows = sample.mapInPandas(counted, "stem string, label int, n long").groupBy("stem").agg(
+            seen = Counter()
+            for text, label, lang in zip(batch["text"], batch["label"], batch["lang"]):
+                for start, n in stem_times(text, STEM_LENGTHS).items():
+                    seen[start, 1, ANY, label] += 1
+                    seen.update((start, times, lang, label) for times in TIMES if n >= times)
+            yield pd.DataFrame([(*key, n) for key, n in seen.items()], columns=["start", "times", "lang", "label", "n"])
+
+    rows = sample.mapInPandas(counted, "start string, times int, lang string, label int, n long").groupBy("start", "times", "lang").agg(
         F.sum(F.when(F.col("label") == 1, F.col("n")).otherwise(0)).alias("toxic"),
         F.sum(F.when(F.col("label") == 0, F.col("n")).otherwise(0)).alias("clean"))
-    odds = (F.col("toxic") / totals[1]) / ((F.col("clean") + 0.5) / totals[0])
-    best = (rows.where((F.col("toxic") >= max(settings.min_rows, settings.min_share * totals[1])) & (odds >= settings.min_odds))
-            .orderBy(F.desc(F.col("toxic") - settings.min_odds * F.col("clean")), F.length("stem"), "stem").limit(10 * settings.voters).collect())
-    chosen: list[str] = []
-    for stem in [*(r["stem"] for r in best), *SEED_STEMS]:
-        if len(chosen) < settings.voters and not any(stem.startswith(c) or c.startswith(stem) for c in chosen):
+    rows = rows.join(F.broadcast(totals), "lang")  # one row per language
+    toxic, clean, all_toxic, all_clean = (F.col(c) for c in ("toxic", "clean", "all_toxic", "all_clean"))
+    odds = (toxic / all_toxic) / ((clean + 0.5) / all_clean)
+    # how much likelier the split is with the stem's own toxic share than with that of all texts
+    lift = lambda part, whole: F.when(part > 0, part * F.log(part / (toxic + clean) * (all_toxic + all_clean) / whole)).otherwise(0.0)
+    evidence = lift(toxic, all_toxic) + lift(clean, all_clean)
+    best = (rows.where((toxic >= F.greatest(F.lit(settings.min_rows), settings.min_share * all_toxic)) & (odds >= settings.min_odds)
+                       & ((F.col("lang") == ANY) | (evidence >= settings.min_evidence)))
+            .orderBy(F.desc(toxic / all_toxic - settings.min_odds * clean / all_clean), F.length("start"), "start", "times", "lang")
+            .limit(10 * settings.voters).collect())
+    found = [Stem(r["start"], r["times"], r["lang"]) for r in best]
+    everywhere = {s.start for s in found if s.lang == ANY}
+    chosen: list[Stem] = []
+    for stem in [*found, *map(Stem, SEED_STEMS)]:
+        known = stem.lang != ANY and stem.times == 1 and stem.start in everywhere
+        if len(chosen) < settings.voters and not known and not any(
+                c[1:] == stem[1:] and (stem.start.startswith(c.start) or c.start.startswith(stem.start)) for c in chosen):
             chosen.append(stem)
     return chosen
 
@@ -147,7 +197,7 @@ def linear_classifier(votes: np.ndarray, target: np.ndarray, ridge: float = 1.0,
     return w
 
 
-def fit(docs: DataFrame, labels: DataFrame, settings: Settings = Settings()) -> tuple[list[str], np.ndarray]:
+def fit(docs: DataFrame, labels: DataFrame, settings: Settings = Settings()) -> tuple[list[Stem], np.ndarray]:
     """The stems that vote and the classifier's weights.
 
     Only votes on the bounded sample reach the driver. Without labels of both
@@ -158,7 +208,7 @@ def fit(docs: DataFrame, labels: DataFrame, settings: Settings = Settings()) ->
 
     def listed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            yield pd.DataFrame({"label": batch["label"], "votes": batch["text"].map(voters.votes)})
+            yield pd.DataFrame({"label": batch["label"], "votes": [voters.votes(*x) for x in zip(batch["text"], batch["lang"])]})
 
     rows = sample.mapInPandas(listed, "label int, votes array<int>").collect()
     if not any(r["label"] for r in rows) or all(r["label"] for r in rows):
@@ -180,13 +230,13 @@ def toxicity(docs: DataFrame, labels: DataFrame, settings: Settings = Settings()
     stems, weights = fit(docs, labels, settings)
 
     @F.pandas_udf(DoubleType())
-    def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    def score(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
         voters, value, base = Voters(stems), weights.tolist(), float(weights[-1])
-        for texts in batches:
-            total = texts.map(lambda t: base + sum(value[i] for i in voters.votes(t))).to_numpy(float)
+        for texts, langs in batches:
+            total = np.array([base + sum(value[i] for i in voters.votes(*x)) for x in zip(texts, langs)], float)
             yield pd.Series(1 / (1 + np.exp(-np.clip(total, -30, 30))))
 
-    return docs.select("doc_id", score(whole_text(F.col("text"))).alias("score"))
+    return docs.select("doc_id", score(whole_text(F.col("text")), language(docs)).alias("score"))
 
 
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
