@@ -128,6 +128,16 @@ def test_personal_data(spark):
     assert not any(rows[i][k.name] for i in (3, 4, 5) for k in personal_data.BASE_KINDS)
 
 
+def test_account_numbers_within_a_text(spark):
+    """Whatever follows after one blank is not part of the number; all numbers are made up or textbook ones."""
+    one, two, other = "DE89 3704 0044 0532 0130 00", "GB82 WEST 1234 5698 7654 32", "ZZ1812345678901234"
+    texts = {f"{one} The end": [one], f"{one} BIC COBADEFFXXX": [one], f"{one} 4711 and": [one], f"{one} {two} {one}": [one, two, one],
+             f"BE12 {one}.": [one], f"é😀 {other} X1 Then": [other], f"{one}0": [], f"{one[:-1]}1 The": [], f"x{one}": []}
+    rows = by_id(personal_data.personal_data(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")))
+    for i, (text, want) in enumerate(texts.items()):
+        assert [text[m["start"]:m["end"]] for m in rows[i]["iban"]] == want, text
+
+
 def test_mixture_reaches_targets(spark):
     rows = spark.range(30_000).select(
         F.col("id").alias("doc_id"), F.concat(F.lit("word "), F.repeat(F.lit("go "), (F.col("id") % 9).cast("int"))).alias("text"),

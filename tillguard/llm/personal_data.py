@@ -18,7 +18,9 @@ from .common import corpus_table, whole_text
 @dataclass(frozen=True)
 class Kind:
     """A kind of personal data. ``needs`` is a plain string without which a
-    text has no match; ``context`` are words that make a match likelier."""
+    text has no match; ``context`` are words that make a match likelier. Where the
+    pattern finds only the beginning, ``whole`` turns the ``REACH`` characters from
+    there on into the full match, or null."""
 
     name: str
     pattern: str
@@ -26,6 +28,7 @@ class Kind:
     prior: float
     context: str
     needs: str = ""
+    whole: Callable[[Column], Column] | None = None
 
 
 def _digits(x: Column) -> Column:
@@ -56,6 +59,27 @@ def _account(x: Column) -> Column:
     return F.length(plain).between(15, 34) & (rest == 1)
 
 
+#: Characters of an account number in each country that issues them.
+ACCOUNT_LENGTHS = {country: length for length, countries in {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK",
+    21: "CH HR LI LV", 22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL",
+    24: "AD CZ ES MD PK RO SA SE SK TN VG", 25: "AO CV GW LY MZ PT ST", 26: "DZ IR IS TR",
+    27: "BI CF CG CM DJ FR GA GQ GR IT KM MC MG MR SM TD", 28: "AL AZ BJ BY CI CY DO GT HN HU LB MA ML NE NI PL SN SV TG",
+    29: "BR EG PS QA UA", 30: "JO KW MU YE", 31: "MT SC", 32: "LC", 33: "RU"}.items() for country in countries.split()}
+#: The longest account number with a blank before each character, and the character behind it.
+REACH = 65
+
+
+def _whole_account(ahead: Column) -> Column:
+    """The account number at the start of ``ahead``. The country sets its length; for
+    other countries it is the longest one whose checksum is right."""
+    known = F.try_element_at(F.create_map(*[F.lit(x) for pair in ACCOUNT_LENGTHS.items() for x in pair]), F.left(ahead, F.lit(2)))
+    lengths = F.when(known.isNotNull(), F.array(known)).otherwise(F.array(*map(F.lit, range(34, 14, -1))))
+    cut = lambda n: F.call_function("regexp_extract", ahead, F.concat(
+        F.lit(r"^[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]){"), (n - 4).cast("string"), F.lit("}(?![A-Za-z0-9])")), F.lit(0))
+    return F.get(F.filter(F.transform(lengths, cut), _account), F.lit(0))
+
+
 # Greedy repeats are possessive and starts are tied to the start of a run: the
 # matches stay the same and very long runs take linear time.
 _LOCAL = "A-Za-z0-9._%+-"
@@ -69,8 +93,8 @@ BASE_KINDS = (
 )
 #: Kinds that only a checksum makes trustworthy.
 CHECKED_KINDS = (
-    Kind("iban", r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]){11,30}+(?![A-Za-z0-9])", _account, 0.9,
-         "iban|bank|account|konto"),
+    Kind("iban", r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?=(?:\x20?[A-Z0-9]){11})", lambda x: x.isNotNull(), 0.9,
+         "iban|bank|account|konto", whole=_whole_account),
 )
 #: Characters on each side of a span that are searched for context words.
 CONTEXT = 40
@@ -91,7 +115,12 @@ def found(text: Column, kind: Kind) -> Column:
         return F.struct(e.alias("at"), F.array_append(acc["spans"], span).alias("spans"))
 
     pairs = F.filter(F.arrays_zip(gaps.alias("gap"), hits.alias("hit")), lambda p: p["hit"].isNotNull())
-    spans = F.filter(F.aggregate(pairs, start, step, lambda acc: acc["spans"]), lambda m: kind.valid(m["x"]))
+    spans = F.aggregate(pairs, start, step, lambda acc: acc["spans"])
+    if kind.whole:
+        spans = F.transform(spans, lambda m: F.struct(
+            m["s"].alias("s"), kind.whole(F.substr(text, m["s"] + 1, F.lit(REACH))).alias("x")))
+        spans = F.transform(spans, lambda m: F.struct(m["s"].alias("s"), (m["s"] + F.length(m["x"])).alias("e"), m["x"].alias("x")))
+    spans = F.filter(spans, lambda m: kind.valid(m["x"]))
     near = lambda m: F.lower(F.concat(
         F.substr(text, F.greatest(m["s"] - CONTEXT + 1, F.lit(1)), F.least(m["s"], F.lit(CONTEXT))), F.lit("\n"),
         F.substr(text, m["e"] + 1, F.lit(CONTEXT))))
