@@ -153,6 +153,19 @@ def test_mixture_reaches_targets(spark):
             assert r[1] / total == pytest.approx(shares.get(r[0], 0), abs=0.02)
 
 
+def test_every_source_has_a_target(spark):
+    """Large sources are held back whatever their names are."""
+    rows = spark.range(40_000).select(
+        F.col("id").alias("doc_id"), F.lit("go go go").alias("text"), F.lit("en").alias("lang"),
+        F.when(F.col("id") % 10 < 6, "web").when(F.col("id") % 10 < 9, "books").alias("source"))
+    mix = source_mixing.mixture(rows)
+    assert mix.count() == rows.count()
+    kept = {r[0]: r[1] for r in mix.where("kept").groupBy("mix_source").agg(F.sum("mix_tokens")).collect()}
+    want = {"web": 0.6 ** 0.7, "books": 0.3 ** 0.7, "other": 0.1 ** 0.7}
+    for source, share in want.items():
+        assert kept[source] / sum(kept.values()) == pytest.approx(share / sum(want.values()), abs=0.02)
+
+
 def test_mixed_rows_keep_columns(docs):
     assert source_mixing.mixed_documents(docs).columns == docs.columns
     assert source_mixing.mixture(docs.limit(0)).count() == 0

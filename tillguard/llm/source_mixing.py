@@ -15,7 +15,11 @@ from pyspark.sql import functions as F
 from .common import corpus_table, whole_text
 
 OTHER = "other"
-Targets = Mapping[str, Mapping[str, float]]
+#: Per axis the wanted shares, or a power: then every level found in the input gets a
+#: share in proportion to its token total raised to that power.
+Targets = Mapping[str, Mapping[str, float] | float]
+#: Cells up to which their keep probabilities are sent to every executor.
+BROADCAST_CELLS = 1_000_000
 
 #: Plain markers of a text's topic; the first that fits decides.
 TOPIC_MARKERS = {
@@ -25,8 +29,9 @@ TOPIC_MARKERS = {
 }
 
 #: Shares of tokens wanted by default; levels that are not named count as ``other``.
+#: A power below 1 holds large sources back in favour of small ones.
 DEFAULT_TARGETS: Targets = {
-    "source": {"src0": 0.2, OTHER: 0.8},
+    "source": 0.7,
     "lang": {"en": 0.55, "de": 0.16, "fr": 0.16, "es": 0.12, OTHER: 0.01},
     "topic": {"legal": 0.02, "technical": 0.03, "contact": 0.06, "prose": 0.89},
 }
@@ -70,14 +75,15 @@ def mixture(docs: DataFrame, targets: Targets = DEFAULT_TARGETS, keep_share: flo
     """``docs`` without its text, with the cell, the token weight, the keep
     probability and whether the document is kept.
 
-    Only one total per cell reaches the driver, and cells are the products of
-    the levels that ``targets`` names, however many sources there are. The draw
-    hashes ``doc_id``, so a rerun keeps the same documents and rows that repeat
+    Only one total per cell reaches the driver. Cells are the products of the levels
+    that ``targets`` names, or that the input has where ``targets`` gives a power. The
+    draw hashes ``doc_id``, so a rerun keeps the same documents and rows that repeat
     an id share its fate. Null levels count as ``other``; empty texts weigh one
     token. ``keep_share`` is the share of all tokens to keep."""
     dims = list(targets)
-    levels = [[*dict.fromkeys([*targets[d], OTHER])] for d in dims]
-    level = lambda d, c: F.when(c.isin([k for k in targets[d] if k != OTHER]), c).otherwise(OTHER)
+    names = [f"mix_{d}" for d in dims]
+    named = {d: [*dict.fromkeys([*t, OTHER])] for d, t in targets.items() if isinstance(t, Mapping)}
+    level = lambda d, c: F.when(c.isin([k for k in named[d] if k != OTHER]), c).otherwise(OTHER) if d in named else F.coalesce(c, F.lit(OTHER))
     inputs = {"source": F.col("source"), "lang": F.col("lang"), "topic": topic(F.col("text"))}
     text = whole_text(F.col("text"))
     # blanks and line ends part words; the count is a weight, not a tokenizer's
@@ -85,20 +91,26 @@ def mixture(docs: DataFrame, targets: Targets = DEFAULT_TARGETS, keep_share: flo
     rows = docs.withColumns({f"mix_{d}": level(d, inputs[d]) for d in dims} | {"mix_tokens": tokens.cast("long")})
     if "text" in rows.columns:
         rows = rows.drop("text")
-    cells = rows.groupBy(*[f"mix_{d}" for d in dims]).agg(F.sum("mix_tokens").alias("n")).collect()
+    cells = rows.groupBy(*names).agg(F.sum("mix_tokens").alias("n")).collect()
+    levels = [named.get(d) or sorted({c[n] for c in cells} | {OTHER}) for d, n in zip(dims, names)]
+    places = [{v: i for i, v in enumerate(x)} for x in levels]
+    at = [tuple(p[v] for p, v in zip(places, cell)) for cell in cells]
     counts = np.zeros([len(x) for x in levels])
-    for cell in cells:
-        counts[tuple(x.index(v) for x, v in zip(levels, cell))] += cell["n"]
-    shares = [np.array([targets[d].get(v, 0.0) for v in x]) for d, x in zip(dims, levels)]
+    for place, cell in zip(at, cells):
+        counts[place] = cell["n"]
+    shares = []
+    for axis, (d, x) in enumerate(zip(dims, levels)):
+        total = counts.sum(axis=tuple(i for i in range(len(dims)) if i != axis))
+        shares.append(np.array([targets[d].get(v, 0.0) for v in x]) if d in named else total ** targets[d] * (total > 0))
     take = raked(counts, shares, keep_share * counts.sum())
-    rate = np.divide(take, counts, out=np.zeros_like(take), where=counts > 0)
-    cell = F.lit(0)
-    for d, x in zip(dims, levels):
-        cell = cell * len(x) + F.array_position(F.lit(x), F.col(f"mix_{d}")).cast("int") - 1
-    probability = F.get(F.lit(rate.ravel().tolist()), cell)
+    rates = docs.sparkSession.createDataFrame(
+        [(*cell[:-1], float(take[place] / counts[place])) for place, cell in zip(at, cells)],
+        ", ".join(f"{n} string" for n in names) + ", keep_probability double")
+    if len(cells) <= BROADCAST_CELLS:
+        rates = F.broadcast(rates)
+    rows = rows.join(rates, names, "left").select(*rows.columns, "keep_probability")
     draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id"), 11) / F.lit(float(1 << 53))
-    return (rows.withColumn("keep_probability", probability)
-            .withColumn("kept", draw < F.col("keep_probability")))
+    return rows.withColumn("kept", draw < F.col("keep_probability"))
 
 
 def mixed_documents(docs: DataFrame, targets: Targets = DEFAULT_TARGETS, keep_share: float = 0.5,
