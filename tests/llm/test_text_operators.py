@@ -166,6 +166,12 @@ def test_every_source_has_a_target(spark):
         assert kept[source] / sum(kept.values()) == pytest.approx(share / sum(want.values()), abs=0.02)
 
 
+def test_token_weights_without_blanks(spark):
+    texts = {"one two  three": 3, "one\ntwo\tthree\n": 3, "漢字かな交じり文": 8, "go 漢字 go": 4, "x" * 160: 10, "": 1, " \n": 1, None: 1}
+    rows = spark.createDataFrame([(t, n) for t, n in texts.items()], "text string, n long")
+    assert rows.where(source_mixing.token_weight(F.col("text")) != F.col("n")).collect() == []
+
+
 def test_mixed_rows_keep_columns(docs):
     assert source_mixing.mixed_documents(docs).columns == docs.columns
     assert source_mixing.mixture(docs.limit(0)).count() == 0

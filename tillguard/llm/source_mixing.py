@@ -21,6 +21,11 @@ Targets = Mapping[str, Mapping[str, float] | float]
 #: Cells up to which their keep probabilities are sent to every executor.
 BROADCAST_CELLS = 1_000_000
 
+#: Characters of scripts without blanks between words: Thai, Lao, Tibetan, Burmese, Khmer, kana, Han.
+UNSPACED = r"\x{E00}-\x{FFF}\x{1000}-\x{109F}\x{1780}-\x{17FF}\x{3040}-\x{30FF}\x{3400}-\x{9FFF}\x{F900}-\x{FAFF}\x{20000}-\x{3FFFF}"
+#: What weighs one token: such a character, or up to 16 others of a word.
+TOKEN = rf"[{UNSPACED}]|[^\x20\x09-\x0D{UNSPACED}]{{1,16}}+"
+
 #: Plain markers of a text's topic; the first that fits decides.
 TOPIC_MARKERS = {
     "legal": ("rights reserved", "licen", "copyright"),
@@ -49,6 +54,11 @@ def topic(text: Column) -> Column:
     return chosen
 
 
+def token_weight(text: Column) -> Column:
+    """About how many tokens a text has, at least one; a weight, not a tokenizer's count."""
+    return F.greatest(F.regexp_count(whole_text(text), F.lit(TOKEN)), F.lit(1)).cast("long")
+
+
 def raked(tokens: np.ndarray, shares: list[np.ndarray], budget: float, rounds: int = 200,
           tolerance: float = 1e-6) -> np.ndarray:
     """Tokens to take from each cell: about ``budget`` in total, with the given
@@ -85,10 +95,7 @@ def mixture(docs: DataFrame, targets: Targets = DEFAULT_TARGETS, keep_share: flo
     named = {d: [*dict.fromkeys([*t, OTHER])] for d, t in targets.items() if isinstance(t, Mapping)}
     level = lambda d, c: F.when(c.isin([k for k in named[d] if k != OTHER]), c).otherwise(OTHER) if d in named else F.coalesce(c, F.lit(OTHER))
     inputs = {"source": F.col("source"), "lang": F.col("lang"), "topic": topic(F.col("text"))}
-    text = whole_text(F.col("text"))
-    # blanks and line ends part words; the count is a weight, not a tokenizer's
-    tokens = F.length(text) - F.length(F.replace(text, F.lit(" "), F.lit(""))) + 1
-    rows = docs.withColumns({f"mix_{d}": level(d, inputs[d]) for d in dims} | {"mix_tokens": tokens.cast("long")})
+    rows = docs.withColumns({f"mix_{d}": level(d, inputs[d]) for d in dims} | {"mix_tokens": token_weight(F.col("text"))})
     if "text" in rows.columns:
         rows = rows.drop("text")
     cells = rows.groupBy(*names).agg(F.sum("mix_tokens").alias("n")).collect()
