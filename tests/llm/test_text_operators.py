@@ -223,6 +223,13 @@ def test_url_verdicts(spark):
     assert url_filter.judged_urls(df.limit(0)).count() == 0
 
 
+def test_distrust_reaches_far_hosts(spark):
+    """The first host is 15 links away from a blocked one."""
+    pages = [(i, f"http://h{i}.com/", f"<a href='http://{'x.net' if i == 14 else f'h{i + 1}.com'}/'>") for i in range(15)]
+    df = spark.createDataFrame([*pages, (99, "http://x.net/", None)], "page_id long, url string, html string")
+    assert {r.verdict for r in url_filter.judged_urls(df).collect()} == {"block"}
+
+
 def test_token_counts_and_cache(spark, docs, tmp_path):
     from tokenizers import Tokenizer
     file, cache = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), str(tmp_path / "counts")

@@ -36,8 +36,11 @@ RULES = (
     UrlRule("example.com", "/de/", "block"),
     UrlRule("org", "/fr/", "allow"),
 )
-#: Share of its score that a host passes on, and rounds of passing it on.
-DAMPING, ROUNDS = 0.85, 8
+#: Share of its score that a host passes on.
+DAMPING = 0.85
+#: Scores are final when ``ROUNDS`` more rounds reach no other host and change them by
+#: less than this in total; all scores of a kind sum to 1 at most.
+TOLERANCE, ROUNDS = 1e-6, 4
 #: A host is blocked when its distrust exceeds its trust this many times.
 DISTRUST_RATIO = 1.0
 #: Weight of the tie between a host and its parent domain, in links.
@@ -74,7 +77,7 @@ def host_links(pages: DataFrame) -> DataFrame:
     return both.where("host <> to and host <> '' and to <> ''").groupBy("host", "to").agg(F.sum("links").alias("links"))
 
 
-def host_scores(links: DataFrame, seeds: DataFrame, rounds: int = ROUNDS) -> DataFrame:
+def host_scores(links: DataFrame, seeds: DataFrame, tolerance: float = TOLERANCE) -> DataFrame:
     """``trust`` and ``distrust`` per host: personalised PageRank from seeds
     (``host``, ``kind``, ``weight``), distrust over reversed links.
 
@@ -89,12 +92,18 @@ def host_scores(links: DataFrame, seeds: DataFrame, rounds: int = ROUNDS) -> Dat
         "kind", "host", (F.col("weight") / F.col("total")).alias("score")))
     start = seeds.withColumn("score", (1 - DAMPING) * F.col("score"))
     scores = seeds
-    for n in range(1, rounds + 1):
-        passed = scores.join(flows, ["kind", "host"]).select(
-            "kind", F.col("to").alias("host"), (F.col("score") * F.col("share")).alias("score"))
-        scores = passed.union(start).groupBy("kind", "host").agg(F.sum("score").alias("score"))
-        if n % 4 == 0 or n == rounds:
-            scores = reliable_checkpoint(scores)
+    final = False
+    while not final:
+        before = scores
+        for _ in range(ROUNDS):
+            passed = scores.join(flows, ["kind", "host"]).select(
+                "kind", F.col("to").alias("host"), (F.col("score") * F.col("share")).alias("score"))
+            scores = passed.union(start).groupBy("kind", "host").agg(F.sum("score").alias("score"))
+        scores = reliable_checkpoint(scores)
+        change = scores.union(before.withColumn("score", -F.col("score"))).groupBy("kind", "host").agg(
+            F.abs(F.sum("score")).alias("change"), (F.count("*") == 1).alias("reached"))
+        total = change.agg(F.sum("change").alias("change"), F.max("reached").alias("reached")).first()
+        final = not total["reached"] and (total["change"] or 0.0) < tolerance
     of = lambda kind: F.sum(F.when(F.col("kind") == kind, F.col("score")).otherwise(0.0)).alias(kind)
     return scores.groupBy("host").agg(of("trust"), of("distrust"))
 
