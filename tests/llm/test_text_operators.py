@@ -210,6 +210,17 @@ def test_repeated_passages(docs, monkeypatch, group_size):
     assert {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in got} == want
 
 
+def test_passages_shared_with_rows_without_an_id(spark):
+    shared = prose(31, 150)
+    texts = [prose(32, 60) + shared + prose(33, 60), prose(34, 60) + shared + prose(35, 60), shared[9:] + prose(36, 60), prose(37, 90)]
+    ids = [None, (1 << 60) + 1, None, 5]
+    want = repeats({i: t.encode() for i, t in enumerate(texts)})
+    got = repeated_passages.without_repeats(spark.createDataFrame([*zip(ids, texts)], "doc_id long, text string").coalesce(1)).collect()
+    assert Counter((r.doc_id, r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in got) == Counter(
+        (i, *want[n]) for n, i in enumerate(ids))
+    assert all(want[n][1] for n in range(3))
+
+
 def test_url_verdicts(spark):
     pages = [(1, None, None), (2, "nope", "x"), (3, "https://A.Example.NET/en/?q", "<a href='//b.com/x'>"),
              (4, "http://x.net/de/1", None), (5, "http://b.com/en/1", ""), (6, "http://x.example.com/de/", "<a href=http://c.com/>"),

@@ -231,7 +231,7 @@ def repeated_spans(texts: DataFrame) -> DataFrame:
         F.collect_list(F.struct("first", "last")).alias("runs"))
     placed = found.join(marks, ["h1", "h2"]).select("doc_id", "text_hash", F.transform("runs", lambda r: F.struct(
         (F.col("start") + r["first"]).alias("begin"), (F.col("start") + r["last"] + LENGTH - 1).alias("end"))).alias("spans"))
-    return placed.groupBy("doc_id", "text_hash").agg(F.flatten(F.collect_list("spans")).alias("spans"))
+    return placed.groupBy("doc_id", "text_hash").agg(F.flatten(F.collect_set("spans")).alias("spans"))
 
 
 def without_spans(data: bytes, begin: np.ndarray, end: np.ndarray) -> tuple[bytes, int]:
@@ -263,12 +263,16 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     """Every row of ``docs`` with the bytes that stay after each repeated string
     of ``LENGTH`` bytes is removed, all copies included.
 
-    Null texts are empty. Rows that repeat both id and text count once as a
+    Null texts are empty, and rows without an id are compared like all others. Rows that repeat both id and text count once as a
     source of copies. What stays may begin or end within a character."""
-    texts = docs.select("doc_id", whole_text(F.col("text")).alias("text")).withColumn("text_hash", F.xxhash64("text"))
-    spans = repeated_spans(texts)
-    return texts.join(spans, ["doc_id", "text_hash"], "left").select("doc_id", "text", "spans").mapInPandas(
-        _removed, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
+    # equal texts have equal spans, so rows without an id may share the key of id 0;
+    # ids travel as text because pandas would round those beside a null
+    texts = docs.select(F.col("doc_id").cast("string").alias("id"), F.coalesce("doc_id", F.lit(0)).cast("long").alias("doc_id"),
+                        whole_text(F.col("text")).alias("text")).withColumn("text_hash", F.xxhash64("text"))
+    spans = repeated_spans(texts.drop("id"))
+    rows = texts.join(spans, ["doc_id", "text_hash"], "left").select(F.col("id").alias("doc_id"), "text", "spans").mapInPandas(
+        _removed, "doc_id string, n_bytes long, n_removed long, n_spans long, kept binary")
+    return rows.withColumn("doc_id", F.col("doc_id").cast("long"))
 
 
 def document_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
