@@ -57,6 +57,13 @@ def test_quality_measurements(docs):
             len(re.findall(r"[#*$%&|<>]", text)))
 
 
+def test_isolated_repeats_in_a_long_text(spark):
+    """Each of 150,000 phrases occurs twice, with another word behind it each time."""
+    text = " ".join(f"a{i} b{i} c{i} {side}{i}" for side in "xy" for i in range(150_000))
+    row = quality_rules.rule_ledger(spark.createDataFrame([(1, text)], "doc_id long, text string")).first()
+    assert (row.n_words, row.n_repeat_words) == (1_200_000, 900_000)
+
+
 def test_policy_and_ablations(docs):
     ledger = quality_rules.rule_ledger(docs).cache()
     kept = quality_rules.keep_good_documents(docs)

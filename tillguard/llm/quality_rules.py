@@ -77,14 +77,22 @@ def _repeated(packed: Column, hashes: Column, bits: int) -> Column:
     return F.sort_array(F.transform(found, lambda x: x.bitwiseAND(low)))
 
 
+def _repeated_pairs(pairs: Column) -> Column:
+    """Positions, in order, of the hashes that occur twice or more among sorted
+    pairs of hash and position."""
+    same = lambda x, i: F.coalesce(F.get(pairs, i)["hash"] == x["hash"], F.lit(False))
+    found = F.filter(pairs, lambda x, i: same(x, i + 1) | same(x, i - 1))
+    return F.sort_array(F.transform(found, lambda x: x["at"]))
+
+
 def measured(docs: DataFrame, text: str = "text") -> DataFrame:
     """``docs`` without its text, with the measurements the rules read.
 
     ``n_repeat_words`` counts the words that lie in a three-word window which
     occurs twice or more. Window hashes are sorted together with their
     positions, so the work per text is n log n however repetitive it is."""
-    hidden = {name: f"__{name}" for name in ("text", "pieces", "words", "windows", "sorted")}
-    body, pieces, w, h, s = (F.col(x) for x in hidden.values())
+    hidden = {name: f"__{name}" for name in ("text", "pieces", "words", "windows", "sorted", "pairs")}
+    body, pieces, w, h, s, pairs = (F.col(x) for x in hidden.values())
     df = docs.withColumn(hidden["text"], whole_text(F.col(text))).drop(text)
     df = df.withColumn(hidden["pieces"], F.split(body, SPACE))
     df = df.withColumn(hidden["words"], F.array_remove(pieces, ""))
@@ -92,10 +100,12 @@ def measured(docs: DataFrame, text: str = "text") -> DataFrame:
         F.slice(w, 1, F.greatest(F.size(w) - 2, F.lit(0))),
         lambda x, i: F.xxhash64(x, F.get(w, i + 1), F.get(w, i + 2))))
     short = F.size(h) < (1 << 20)
-    df = df.withColumn(hidden["sorted"], F.when(
-        F.size(F.array_distinct(h)) < F.size(h),
-        F.when(short, _packed(h, 20)).otherwise(_packed(h, 31))))
-    starts = F.when(short, _repeated(s, h, 20)).otherwise(_repeated(s, h, 31))
+    repeats = F.size(F.array_distinct(h)) < F.size(h)
+    df = df.withColumn(hidden["sorted"], F.when(short & repeats, _packed(h, 20)))
+    # longer texts leave too few bits beside the position to keep equal hashes together
+    df = df.withColumn(hidden["pairs"], F.when(~short & repeats, F.sort_array(F.transform(
+        h, lambda x, i: F.struct(x.alias("hash"), i.cast("long").alias("at"))))))
+    starts = F.when(short, _repeated(s, h, 20)).otherwise(_repeated_pairs(pairs))
     covered = F.aggregate(
         starts, F.struct(F.lit(-3).cast("long").alias("last"), F.lit(0).cast("long").alias("n")),
         lambda acc, i: F.struct(i.alias("last"), (acc["n"] + F.least(F.lit(3), i - acc["last"])).alias("n")),
