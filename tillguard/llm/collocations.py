@@ -30,7 +30,9 @@ UNKNOWN = "und"
 #: Ends a piece of text; no word contains it.
 BREAK = "\n"
 #: Words of a shard. A word's number must fit into ``BITS`` bits, three of them into a long.
-SHARD, BITS = 2_000_000, 21
+SHARD, BITS = 1_000_000, 21
+#: Texts that are split into words together.
+ROWS = 500
 #: So many labels at most are packed three to a long.
 PACKED = 1 << BITS
 #: Characters of text whose sequences one task unites at a time.
@@ -187,7 +189,7 @@ def _shards(borders: list[tuple[str, ...]]):
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: dict[str, list[pa.Array]] = {}
         size = 0
-        for batch in batches:
+        for batch in (b.slice(at, ROWS) for b in batches for at in range(0, b.num_rows, ROWS)):
             for lang in pc.unique(batch["lang"]).to_pylist():
                 words = tokens(batch["text"].filter(pc.equal(batch["lang"], lang)).cast(pa.large_string()))
                 held.setdefault(lang, []).append(words)
