@@ -36,7 +36,7 @@ ROWS = 500
 #: So many labels at most are packed three to a long.
 PACKED = 1 << BITS
 #: Characters of text whose sequences one task unites at a time.
-RANGE_CHARS = 6_000_000
+RANGE_CHARS = 4_000_000
 #: To place the range borders: sampled phrases per range, and words between two of them.
 SAMPLES, EVERY = 40, 100
 
@@ -211,22 +211,27 @@ def united(pieces: list[dict]) -> tuple[list[str], list[np.ndarray], np.ndarray]
     label = np.empty(len(order), np.int64)
     label[order] = np.arange(1, len(order) + 1)
     ids, size, at = label[coded.indices.to_numpy()], len(order) + 1, 0
-    paths = []
+    pairs, thirds, counts = [], [], []
     for p in pieces:
         own = np.concatenate(([0], ids[at:at + len(p["words"])]))
         at += len(p["words"])
-        *labels, count = sequences(p["automaton"])
-        paths.append((*(own[x] for x in labels), count))
-    one, two, three, count = map(np.concatenate, zip(*paths))
-    if size <= PACKED:
-        code = one << 2 * BITS | two << BITS | three
-    else:  # three labels do not fit into one number, but the number of a pair and a label do
-        code = np.unique(one * size + two, return_inverse=True)[1] * size + three
-    order_of = np.argsort(code, kind="stable")
-    code = code[order_of]
-    begin = np.flatnonzero(np.concatenate(([True], code[1:] != code[:-1])))
-    pick = order_of[begin]
-    return coded.dictionary.take(pa.array(order)).to_pylist(), [x[pick] for x in (one, two, three)], np.add.reduceat(count[order_of], begin)
+        one, two, three, count = sequences(p["automaton"])
+        pairs.append(own[one] * size + own[two])
+        thirds.append(own[three].astype(np.int32))
+        counts.append(count)
+    pair, three, count = np.concatenate(pairs), np.concatenate(thirds), np.concatenate(counts)
+    del pairs, thirds, counts
+    distinct = None
+    if size > PACKED:  # then only the number of a pair and a label fit into a long
+        distinct, pair = np.unique(pair, return_inverse=True)
+    pair *= size
+    pair += three
+    order_of = np.argsort(pair, kind="stable")
+    pair, count = pair[order_of], count[order_of]
+    begin = np.flatnonzero(np.concatenate(([True], pair[1:] != pair[:-1])))
+    pair, three = np.divmod(pair[begin], size)
+    one, two = np.divmod(pair if distinct is None else distinct[pair], size)
+    return coded.dictionary.take(pa.array(order)).to_pylist(), [one, two, three], np.add.reduceat(count, begin)
 
 
 _COUNTED = pa.schema([("lang", pa.string()), ("words", pa.int32()), ("phrase", pa.string()), ("a", pa.int64())])
