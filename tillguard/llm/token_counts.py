@@ -38,9 +38,11 @@ class TokenCounter:
     """Counts tokens as the ``tokenizers`` library does for a tokenizer file.
 
     Plain byte-level BPE, where merges are ranked by id, is encoded by tiktoken:
-    the same tokens several times faster. Other files use ``tokenizers``."""
+    the same tokens several times faster. Other files use ``tokenizers``, and so do
+    texts that tiktoken refuses, such as those with a million blanks in a row."""
 
     def __init__(self, definition: str):
+        self._definition, self._fast, self._plain = definition, None, None
         d = json.loads(definition)
         model, split = d["model"], d.get("pre_tokenizer") or {}
         special = {t["content"]: t["id"] for t in d.get("added_tokens", [])}
@@ -48,7 +50,6 @@ class TokenCounter:
                     for t in d.get("added_tokens", []))
         merges = [m.split(" ") if isinstance(m, str) else m for m in model.get("merges", [])]
         ids = [model["vocab"].get("".join(m), -1) for m in merges]
-        self._fast = None
         if (model.get("type") == "BPE" and d.get("normalizer") is None and split.get("type") == "ByteLevel"
                 and split.get("use_regex", True) and not split.get("add_prefix_space") and exact
                 and not model.get("ignore_merges") and ids == sorted(set(ids)) and -1 not in ids):
@@ -57,15 +58,18 @@ class TokenCounter:
             ranks = {bytes(map(letters.__getitem__, word)): i for word, i in model["vocab"].items()
                      if word not in special}
             self._fast = tiktoken.Encoding("counter", pat_str=PARTS, mergeable_ranks=ranks, special_tokens=special)
-        else:
-            from tokenizers import Tokenizer
-            self._plain = Tokenizer.from_str(definition)
-            self._plain.no_truncation()
-            self._plain.no_padding()
 
     def count(self, text: str) -> int:
         if self._fast:
-            return len(self._fast.encode(text, allowed_special="all"))
+            try:
+                return len(self._fast.encode(text, allowed_special="all"))
+            except ValueError:  # its pattern search gave up on a very long run
+                pass
+        if self._plain is None:
+            from tokenizers import Tokenizer
+            self._plain = Tokenizer.from_str(self._definition)
+            self._plain.no_truncation()
+            self._plain.no_padding()
         return len(self._plain.encode(text, add_special_tokens=False))
 
 

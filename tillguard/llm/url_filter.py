@@ -40,7 +40,9 @@ RULES = (
 DAMPING = 0.85
 #: Scores are final when ``ROUNDS`` more rounds reach no other host and change them by
 #: less than this in total; all scores of a kind sum to 1 at most.
-TOLERANCE, ROUNDS = 1e-6, 4
+TOLERANCE, ROUNDS = 1e-6, 8
+#: Host links up to this number, a few megabytes, are followed in one task without a shuffle.
+SMALL_GRAPH = 100_000
 #: A host is blocked when its distrust exceeds its trust this many times.
 DISTRUST_RATIO = 1.0
 #: Weight of the tie between a host and its parent domain, in links.
@@ -81,7 +83,7 @@ def host_scores(links: DataFrame, seeds: DataFrame, tolerance: float = TOLERANCE
     """``trust`` and ``distrust`` per host: personalised PageRank from seeds
     (``host``, ``kind``, ``weight``), distrust over reversed links.
 
-    Both flow in one job per round, whose rows are hosts and host links."""
+    Both flow in one job per ``ROUNDS`` rounds, whose rows are hosts and host links."""
     flows = links.select(F.lit("trust").alias("kind"), "host", "to", "links").union(
         links.select(F.lit("distrust"), F.col("to").alias("host"), F.col("host").alias("to"), "links"))
     total = flows.groupBy("kind", "host").agg(F.sum("links").alias("all_links"))
@@ -90,6 +92,10 @@ def host_scores(links: DataFrame, seeds: DataFrame, tolerance: float = TOLERANCE
     sums = seeds.groupBy("kind").agg(F.sum("weight").alias("total"))
     seeds = reliable_checkpoint(seeds.join(F.broadcast(sums), "kind").select(  # one row per kind
         "kind", "host", (F.col("weight") / F.col("total")).alias("score")))
+    # tables of one partition are joined and grouped where they are
+    small = flows.count() + seeds.count() <= SMALL_GRAPH
+    placed = (lambda df: df.coalesce(1)) if small else (lambda df: df)
+    flows, seeds = placed(flows), placed(seeds)
     start = seeds.withColumn("score", (1 - DAMPING) * F.col("score"))
     scores = seeds
     final = False
@@ -98,9 +104,9 @@ def host_scores(links: DataFrame, seeds: DataFrame, tolerance: float = TOLERANCE
         for _ in range(ROUNDS):
             passed = scores.join(flows, ["kind", "host"]).select(
                 "kind", F.col("to").alias("host"), (F.col("score") * F.col("share")).alias("score"))
-            scores = passed.union(start).groupBy("kind", "host").agg(F.sum("score").alias("score"))
-        scores = reliable_checkpoint(scores)
-        change = scores.union(before.withColumn("score", -F.col("score"))).groupBy("kind", "host").agg(
+            scores = placed(passed.union(start)).groupBy("kind", "host").agg(F.sum("score").alias("score"))
+        scores = placed(reliable_checkpoint(scores))
+        change = placed(scores.union(before.withColumn("score", -F.col("score")))).groupBy("kind", "host").agg(
             F.abs(F.sum("score")).alias("change"), (F.count("*") == 1).alias("reached"))
         total = change.agg(F.sum("change").alias("change"), F.max("reached").alias("reached")).first()
         final = not total["reached"] and (total["change"] or 0.0) < tolerance
