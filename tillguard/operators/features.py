@@ -137,15 +137,15 @@ def with_void_item_ratio(rows: DataFrame) -> DataFrame:
     return rows.withColumn("void_item_ratio", fx.void_item_ratio())
 
 
-def feature_table(history: DataFrame, **rolling_kwargs) -> tuple[DataFrame, DataFrame]:
+def feature_table(history: DataFrame, keep: tuple[str, ...] = (), **rolling_kwargs) -> tuple[DataFrame, DataFrame]:
     """The 14-column feature table and the cashier profile it was scored
     against, from raw history.  Rows without cashier or time are left out
-    of both."""
+    of both.  Further columns of ``history`` to ``keep`` follow the features."""
     kept = history.where(F.col("cashier_id").isNotNull() & F.col("timestamp").isNotNull())
     profile = cashier_profile(kept)
     rolled = rolling_hour_features(kept, **rolling_kwargs)
     feats = with_weight_zscore(with_void_item_ratio(rolled), profile)
-    return feats.select(*S.FEATURE_COLUMNS), profile
+    return feats.select(*S.FEATURE_COLUMNS, *keep), profile
 
 
 def model_inputs(features: DataFrame, label: str = "is_fraud") -> DataFrame:

@@ -40,9 +40,6 @@ class TrainingRun:
     run_dir: str
     classifier: GBTClassificationModel
     forest: iso.Forest
-    profile_path: str
-    features_path: str
-    split_path: str
     holdout_path: str
     model_root: str
     train_rows: int
@@ -50,6 +47,9 @@ class TrainingRun:
     train_negatives: int
     train_positives: int
     positive_weight: float
+    profile_path: str = ""
+    features_path: str = ""
+    split_path: str = ""
     metrics: dict = field(default_factory=dict)
     params: clf.ClassifierParams = field(default_factory=clf.ClassifierParams)
 
@@ -138,9 +138,20 @@ def train(spark: SparkSession, data_dir: str, refit: bool = False,
         if stored_run is not None:
             runs[settings] = stored_run
             return stored_run
-    run_id = uuid.uuid4().hex[:12]
+    run = train_on(spark, transactions(spark, data_dir), params, forest_params)
+    _index_run(spark, fingerprint, run)
+    runs.pop(settings, None)
+    runs[settings] = run
+    return run
+
+
+def train_on(spark: SparkSession, history: DataFrame, params: clf.ClassifierParams | None = None,
+             forest_params: iso.ForestParams | None = None) -> TrainingRun:
+    """Make features and a profile from ``history`` alone, fit both models on
+    four fifths of the complete rows and evaluate them on the rest."""
+    params = params or clf.ClassifierParams()
     run_dir = new_run_folder(spark, "training")
-    feats, profile = ft.feature_table(transactions(spark, data_dir))
+    feats, profile = ft.feature_table(history)
     features_path, profile_path = f"{run_dir}/features", f"{run_dir}/profile"
     feats.write.mode("errorifexists").parquet(features_path)
     profile.write.mode("errorifexists").parquet(profile_path)
@@ -150,9 +161,20 @@ def train(spark: SparkSession, data_dir: str, refit: bool = False,
     split_path = f"{run_dir}/split"
     split.write.mode("errorifexists").parquet(split_path)
     stored = spark.read.parquet(split_path)
-    train_rows = stored.where(F.col("split") == "train").persist()
-    test_rows = stored.where(F.col("split") == "test")
-
+    return fit_and_evaluate(spark, stored.where(F.col("split") == "train"), stored.where(F.col("split") == "test"),
+                            run_dir, params, forest_params, features_path=features_path,
+                            profile_path=profile_path, split_path=split_path)
+
+
+def fit_and_evaluate(spark: SparkSession, train_rows: DataFrame, test_rows: DataFrame, run_dir: str,
+                     params: clf.ClassifierParams | None = None, forest_params: iso.ForestParams | None = None,
+                     **paths: str) -> TrainingRun:
+    """Fit both models on ``train_rows`` (model inputs), save them under a new
+    version, score ``test_rows`` and append settings, row counts and metrics to the
+    run log.  ``paths`` name the stored tables that the rows come from."""
+    params, forest_params = params or clf.ClassifierParams(), forest_params or iso.ForestParams()
+    run_id = uuid.uuid4().hex[:12]
+    train_rows = train_rows.persist()
     neg, pos, weight = clf.class_weights(train_rows)
     classifier = clf.fit_classifier(train_rows, params, positive_weight=weight)
     forest = iso.fit_forest(train_rows, forest_params)
@@ -169,13 +191,13 @@ def train(spark: SparkSession, data_dir: str, refit: bool = False,
         F.col("iso_raw").alias("iso_scores_raw"), "iso_risk",
         fx.integrity_score("xgb_prob", F.col("iso_risk")).alias("integrity_score"),
         *[F.col("features")[i].alias(c) for i, c in enumerate(S.MODEL_INPUTS)])
-    holdout_path = f"{run_dir}/scored_holdout"
+    holdout_path = f"{run_dir}/scored_holdout_{run_id}"
     holdout.write.mode("errorifexists").parquet(holdout_path)
     written = spark.read.parquet(holdout_path)
     ap = ev.average_precision(written, label="is_fraud_true", prob="xgb_prob").first()
     means = ho.mean_integrity(written).first()
     n_test = written.count()
-    metrics = {"average_precision_score": ap.average_precision,
+    metrics = {"average_precision_score": ap and ap.average_precision,
                "mean_integrity_score_fraud": means.mean_integrity_score_fraud,
                "mean_integrity_score_legit": means.mean_integrity_score_legit}
     run_params = {"xgb_estimators": params.rounds, "xgb_max_depth": params.max_depth,
@@ -183,16 +205,11 @@ def train(spark: SparkSession, data_dir: str, refit: bool = False,
                   "iso_contamination": forest_params.contamination,
                   "class_imbalance_ratio": weight}
     store.append_run(spark, f"{workspace(spark)}/run_log", run_id, MODEL_NAME, run_id,
-                     run_params, metrics)
-    run = TrainingRun(run_id=run_id, run_dir=run_dir, classifier=classifier, forest=forest,
-                      profile_path=profile_path, features_path=features_path,
-                      split_path=split_path, holdout_path=holdout_path, model_root=model_root,
-                      train_rows=n_train, test_rows=n_test, train_negatives=neg,
-                      train_positives=pos, positive_weight=weight, metrics=metrics, params=params)
-    _index_run(spark, fingerprint, run)
-    runs.pop(settings, None)
-    runs[settings] = run
-    return run
+                     run_params, metrics | {"train_rows": n_train, "test_rows": n_test})
+    return TrainingRun(run_id=run_id, run_dir=run_dir, classifier=classifier, forest=forest,
+                       holdout_path=holdout_path, model_root=model_root,
+                       train_rows=n_train, test_rows=n_test, train_negatives=neg,
+                       train_positives=pos, positive_weight=weight, metrics=metrics, params=params, **paths)
 
 
 def train_and_evaluate(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,8 +2,9 @@
 
 Each micro-batch adds its valid records to a table and recomputes, with the
 batch operator, only the cashier hours that it touches: a record changes the
-frames of its cashier's records within the hour after it.  Those rows are
-written again, and reading takes the latest version per record.  Nothing is
+frames of its cashier's records within the hour after it.  Records are stored by
+event hour, so a batch reads the hours it touches, however long the history.  The
+changed rows are written again, and reading takes the latest version per record.  Nothing is
 forgotten, so the result equals the batch features whatever order or lateness
 the records arrive in, and no cashier's records gather in one Python worker."""
 
@@ -42,12 +43,15 @@ def rolling_writer(out_dir: str, window_seconds: int = S.ROLLING_WINDOW_SECONDS)
             F.col("cashier_id").isNotNull() & F.col("timestamp").isNotNull())
         known.select("feed_id", "transaction_id", "cashier_id", "timestamp",
                      F.col("void_count").cast("double"), F.col("no_sale_count").cast("double"),
-                     F.floor(F.unix_seconds("timestamp") / F.lit(window_seconds)).alias("hour")) \
-            .write.mode("overwrite").parquet(f"{records}/batch_id={batch_id}")
+                     F.floor(F.unix_seconds("timestamp") / F.lit(window_seconds)).alias("hour"),
+                     F.lit(batch_id).cast("long").alias("batch_id")) \
+            .write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
+            .partitionBy("hour", "batch_id").parquet(records)  # a replay replaces only its own files
         table = spark.read.schema(RECORDS).parquet(records).where(F.col("batch_id") <= batch_id)
         new = table.where(F.col("batch_id") == batch_id).select("cashier_id", "hour").distinct()
         first, last = new.agg(F.min("hour"), F.max("hour")).first()
-        if first is None:
+        if first is None:  # no valid record
+            spark.createDataFrame([], OUTPUT).write.mode("overwrite").parquet(f"{out_dir}/rolling/batch_id={batch_id}")
             return
         # frames of the touched hour and the next one change; they reach one hour back
         near = new.select("cashier_id", F.explode(F.array(*[
