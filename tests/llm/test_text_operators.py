@@ -298,10 +298,60 @@ def test_toxicity_by_repeated_stems(spark):
     """Toxic German texts repeat a stem that clean ones have once; English ones all repeat it."""
     def text(i: int, lang: str, toxic: bool) -> str:
         marks = ["achlich" + prose(100 * i + k, 1) for k in range(4 if toxic or lang == "en" else 1)]
-        return " ".join([prose(i, 40), *marks, "idiot" if toxic and lang == "en" else "", prose(i + 9999, 40)])
+        common = "der und nicht" if lang == "de" else "the and of"  # what tells the language
+        return " ".join([prose(i, 40), common, *marks, "idiot" if toxic and lang == "en" else "", prose(i + 9999, 40)])
 
     rows = [(i, lang := "de" if i % 2 else "en", toxic := i % 8 < 2, text(i, lang, toxic)) for i in range(800)]
     docs = spark.createDataFrame(rows, "doc_id long, lang string, toxic boolean, text string")
     labels = docs.select("doc_id", F.col("toxic").cast("int").alias("toxic"))
     scores = toxicity.toxicity(docs, labels).join(labels, "doc_id").where(toxicity.held_out(F.col("doc_id")))
     assert not [r for r in scores.collect() if (r.score >= toxicity.PREDICT_AT) != bool(r.toxic)]
+    mixed_up = docs.withColumn("lang", F.lit("fr")).withColumn("source", F.col("text"))
+    assert by_id(toxicity.toxicity(mixed_up, labels)) == by_id(toxicity.toxicity(docs, labels))
+
+
+def test_stems_repeated_nearby():
+    words = (["stupid"] + ["x"] * 60) * 5
+    assert toxicity.stem_times(words, (4,))["stup"] == 2
+    assert toxicity.stem_times(["stupid", "x", "stupor", "stup"] + words, (4,), {"stup"}) == {"stup": 3}
+
+
+def test_tokens_of_a_text_with_many_blanks():
+    file = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    from tokenizers import Tokenizer
+    text = "a" + " " * 2_000_000 + "b\n\nc"
+    with open(file, encoding="utf-8") as f:
+        assert token_counts.TokenCounter(f.read()).count(text) == len(Tokenizer.from_file(file).encode(text, add_special_tokens=False))
+
+
+def test_host_scores_equal_plain_propagation(spark, monkeypatch):
+    """In one task or many, scores equal a direct iteration of personalised PageRank."""
+    r = random.Random(7)
+    hosts = [f"h{i}.example" for i in range(40)]
+    links = {(a, b): float(r.randint(1, 3)) for a in hosts for b in r.sample(hosts, 3) if a != b}
+    chain = [f"far{i}.example" for i in range(20)]
+    links |= {(a, b): 1.0 for a, b in zip(["h1.example", *chain], chain)}
+    seeds = {("trust", "h1.example"): 3.0, ("trust", "h2.example"): 1.0, ("distrust", "h3.example"): 2.0}
+    expected = {}
+    for kind in ("trust", "distrust"):
+        flow = {(a, b) if kind == "trust" else (b, a): w for (a, b), w in links.items()}
+        out = Counter()
+        for (a, _), w in flow.items():
+            out[a] += w
+        start = {h: w for (k, h), w in seeds.items() if k == kind}
+        start = {h: w / sum(start.values()) for h, w in start.items()}
+        score = dict(start)
+        for _ in range(300):
+            after = Counter({h: (1 - url_filter.DAMPING) * w for h, w in start.items()})
+            for (a, b), w in flow.items():
+                after[b] += url_filter.DAMPING * score.get(a, 0.0) * w / out[a]
+            score = after
+        expected[kind] = score
+    edges = spark.createDataFrame([(*k, w) for k, w in links.items()], "host string, to string, links double")
+    seeded = spark.createDataFrame([(*k, w) for k, w in seeds.items()], "kind string, host string, weight double")
+    for limit in (url_filter.SMALL_GRAPH, 0):
+        monkeypatch.setattr(url_filter, "SMALL_GRAPH", limit)
+        got = {r.host: r for r in url_filter.host_scores(edges, seeded).collect()}
+        for kind, score in expected.items():
+            for host in {*score, *got}:
+                assert abs(score.get(host, 0.0) - (got[host][kind] if host in got else 0.0)) < 1e-6

@@ -28,6 +28,8 @@ GRAM = 50
 CHUNK_BITS = 20
 #: Distinct segments of one anchor that a task sorts; larger groups are compared string by string.
 GROUP_SIZE = 20_000
+#: A segment with more than this part of all rows is looked up without a shuffle; there are fewer than 1 / COMMON such.
+COMMON = 0.001
 
 _random = np.random.default_rng(5)
 _LETTERS = _random.integers(1, 1 << 63, (2, 256), np.uint64)
@@ -227,9 +229,12 @@ def repeated_spans(texts: DataFrame) -> DataFrame:
         _strings_apart, "string binary, h1 long, h2 long, first int")
     twice = apart.groupBy("string").agg(F.count("*").alias("n")).where("n > 1").select("string")
     crowded = apart.join(twice, "string").select("h1", "h2", "first", (F.col("first") + 1).alias("last"))
-    marks = copied.union(close).union(crowded).groupBy("h1", "h2").agg(
-        F.collect_list(F.struct("first", "last")).alias("runs"))
-    placed = found.join(marks, ["h1", "h2"]).select("doc_id", "text_hash", F.transform("runs", lambda r: F.struct(
+    marks = stored(copied.union(close).union(crowded).groupBy("h1", "h2").agg(
+        F.collect_list(F.struct("first", "last")).alias("runs")))
+    common = F.broadcast(distinct.where(F.col("copies") > COMMON * found.count()).select("h1", "h2"))
+    everywhere = found.join(F.broadcast(marks.join(common, ["h1", "h2"])), ["h1", "h2"])
+    elsewhere = found.join(common, ["h1", "h2"], "left_anti").join(marks, ["h1", "h2"])
+    placed = everywhere.unionByName(elsewhere).select("doc_id", "text_hash", F.transform("runs", lambda r: F.struct(
         (F.col("start") + r["first"]).alias("begin"), (F.col("start") + r["last"] + LENGTH - 1).alias("end"))).alias("spans"))
     return placed.groupBy("doc_id", "text_hash").agg(F.flatten(F.collect_set("spans")).alias("spans"))
 
@@ -263,8 +268,8 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     """Every row of ``docs`` with the bytes that stay after each repeated string
     of ``LENGTH`` bytes is removed, all copies included.
 
-    Null texts are empty, and rows without an id are compared like all others. Rows that repeat both id and text count once as a
-    source of copies. What stays may begin or end within a character."""
+    Null texts are empty, and rows without an id are compared like all others. Rows
+    that repeat both id and text count once as a source of copies. What stays may begin or end within a character."""
     # equal texts have equal spans, so rows without an id may share the key of id 0;
     # ids travel as text because pandas would round those beside a null
     texts = docs.select(F.col("doc_id").cast("string").alias("id"), F.coalesce("doc_id", F.lit(0)).cast("long").alias("doc_id"),
@@ -276,6 +281,8 @@ def without_repeats(docs: DataFrame) -> DataFrame:
 
 
 def document_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of every document is repeated elsewhere, and a digest of the rest."""
+    """How much of every document is repeated elsewhere, a digest of the rest, and
+    whether anything was removed."""
     rows = without_repeats(corpus_table(spark, data_dir, "documents"))
-    return rows.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+    return rows.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"),
+                       (F.col("n_removed") > 0).alias("repeated"))

@@ -29,11 +29,20 @@ PATTERNS = {"shouting": r"(?:\b[A-Z]{4,}\b\W+){4}", "exclaiming": r"!{2,}", "mas
 STEM_LENGTHS = (4, 5, 6)
 #: How many words of a text must share a stem before a voter speaks up.
 TIMES = (1, 2, 3)
-#: Repeats count when at least one word in so many has the stem; long texts repeat any stem.
-WORDS_PER_REPEAT = 100
+#: Repeats count within so many words; a long text repeats any stem somewhere.
+NEARBY = 100
 #: Stands for all languages together.
 ANY = "*"
+#: Frequent words that tell the language of a text.
+COMMON_WORDS = {
+    "de": ("der", "die", "das", "und", "ist", "nicht", "ein", "von", "zu", "den"),
+    "en": ("the", "and", "of", "to", "is", "that", "for", "with", "was", "it"),
+    "es": ("el", "los", "que", "y", "las", "una", "por", "con", "del", "para"),
+    "fr": ("le", "les", "et", "des", "une", "est", "dans", "du", "pour", "qui"),
+}
 PREDICT_AT = 0.7
+#: Votes that the first guess of a voter's accuracy stands for.
+PRIOR = 5.0
 #: Correlation, given the label, from which two voters count as repeating each other.
 REPEATED = 0.8
 WORD = re.compile(r"[^\W\d_]+")
@@ -57,28 +66,38 @@ class Settings:
 
 
 class Stem(NamedTuple):
-    """A word beginning, how often a text must have it, and in which language."""
+    """A word beginning, how often a text must have it nearby, and in which language."""
 
     start: str
     times: int = 1
     lang: str = ANY
 
 
-def stem_times(text: str | None, lengths: Iterable[int], known: Container[str] | None = None) -> dict[str, int]:
-    """How often a text has each word beginning, or each known one."""
-    words, times = Counter(WORD.findall((text or "").lower())), Counter()
-    for n in lengths:
-        for word, count in words.items():
-            start = word[:n]
-            if len(start) == n and (known is None or start in known):
-                times[start] += count
-    total = words.total()
-    return {s: n if n * WORDS_PER_REPEAT >= total else 1 for s, n in times.items()}
+def text_words(text: str | None) -> list[str]:
+    return WORD.findall((text or "").lower())
 
 
-def language(docs: DataFrame) -> Column:
-    """The language of each row; empty where none is given."""
-    return F.coalesce(F.col("lang"), F.lit("")) if "lang" in docs.columns else F.lit("")
+def language(words: list[str]) -> str:
+    """The language whose common words a text has most often; empty if none."""
+    count = Counter(words)
+    hits = {lang: sum(count[w] for w in common) for lang, common in COMMON_WORDS.items()}
+    best = max(hits, key=hits.get)
+    return best if hits[best] else ""
+
+
+def stem_times(words: list[str], lengths: Iterable[int], known: Container[str] | None = None) -> dict[str, int]:
+    """How often a text has each word beginning, or each known one, within ``NEARBY``
+    words; counted up to the highest of ``TIMES``."""
+    starts = {w: own for w in set(words)
+              if (own := [w[:n] for n in lengths if len(w) >= n and (known is None or w[:n] in known)])}
+    times: dict[str, int] = {}
+    places: dict[str, list[int]] = {}
+    for at, word in enumerate(words) if starts else ():
+        for start in starts.get(word, ()):
+            near = [p for p in places.get(start, ())[1 - TIMES[-1]:] if at - p < NEARBY] + [at]
+            places[start] = near
+            times[start] = max(times.get(start, 0), len(near))
+    return times
 
 
 class Voters:
@@ -94,9 +113,10 @@ class Voters:
         self.first_pattern = len(stems)
         self.size = len(stems) + len(PATTERNS) + 1
 
-    def votes(self, text: str | None, lang: str) -> list[int]:
-        text = text or ""
-        found = [i for start, times in stem_times(text, self.lengths, self.stems).items()
+    def votes(self, text: str | None) -> list[int]:
+        text, words = text or "", text_words(text)
+        lang = language(words)
+        found = [i for start, times in stem_times(words, self.lengths, self.stems).items()
                  for i, s in self.stems[start] if times >= s.times and s.lang in (ANY, lang)]
         clean = [] if found else [self.size - 1]
         return [*found, *(self.first_pattern + i for i, p in enumerate(self.patterns) if p.search(text)), *clean]
@@ -114,22 +134,23 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, settings: Settings) -> D
     draw = lambda label, n: known.where(F.col("label") == label).orderBy(F.xxhash64("doc_id"), "doc_id").limit(n)
     chosen = draw(1, settings.toxic_rows).union(draw(0, settings.clean_rows))
     # at most toxic_rows + clean_rows rows of two numbers
-    return (docs.select("doc_id", "text", language(docs).alias("lang")).join(F.broadcast(chosen), "doc_id")
-            .groupBy("text").agg(F.max("label").alias("label"), F.min("lang").alias("lang")))
+    return docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").groupBy("text").agg(F.max("label").alias("label"))
 
 
 def toxic_stems(sample: DataFrame, settings: Settings) -> list[Stem]:
     """Word beginnings that toxic texts have, or repeat, far more often than clean
     ones: in all languages together, or in one of them."""
-    texts = sample.withColumn("lang", F.explode(F.array(F.lit(ANY), "lang")))
+    guess = F.udf(lambda text: language(text_words(text)))
+    texts = sample.select("label", F.explode(F.array(F.lit(ANY), guess("text"))).alias("lang"))
     totals = texts.groupBy("lang").agg(F.sum("label").alias("all_toxic"), F.sum(1 - F.col("label")).alias("all_clean"))
     totals = totals.where("all_toxic > 0 and all_clean > 0")
 
     def counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             seen = Counter()
-            for text, label, lang in zip(batch["text"], batch["label"], batch["lang"]):
-                for start, n in stem_times(text, STEM_LENGTHS).items():
+            for words, label in zip(map(text_words, batch["text"]), batch["label"]):
+                lang = language(words)
+                for start, n in stem_times(words, STEM_LENGTHS).items():
                     seen[start, 1, ANY, label] += 1
                     seen.update((start, times, lang, label) for times in TIMES if n >= times)
             yield pd.DataFrame([(*key, n) for key, n in seen.items()], columns=["start", "times", "lang", "label", "n"])
@@ -171,8 +192,8 @@ def label_model(votes: np.ndarray, start: np.ndarray, rounds: int = 30) -> np.nd
         belief = votes @ (sign * weight * np.log(accuracy / (1 - accuracy)))
         toxic = 1 / (1 + np.exp(-np.clip(belief, -30, 30)))
         right = np.where(sign > 0, toxic @ votes, (1 - toxic) @ votes)
-        # first guesses come from labels and outweigh the votes, so rare voters keep their meaning
-        accuracy = np.clip((right + 9 * spoken * start + start) / (10 * spoken + 1), 0.05, 0.99)
+        # first guesses count like PRIOR votes, which only matters for voters that rarely speak up
+        accuracy = np.clip((right + PRIOR * start) / (spoken + PRIOR), 0.05, 0.99)
         expected = np.outer(toxic, toxic @ votes / max(toxic.sum(), 1e-9)) + np.outer(
             1 - toxic, (1 - toxic) @ votes / max((1 - toxic).sum(), 1e-9))
         rest = votes - expected
@@ -208,7 +229,7 @@ def fit(docs: DataFrame, labels: DataFrame, settings: Settings = Settings()) ->
 
     def listed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            yield pd.DataFrame({"label": batch["label"], "votes": [voters.votes(*x) for x in zip(batch["text"], batch["lang"])]})
+            yield pd.DataFrame({"label": batch["label"], "votes": [voters.votes(x) for x in batch["text"]]})
 
     rows = sample.mapInPandas(listed, "label int, votes array<int>").collect()
     if not any(r["label"] for r in rows) or all(r["label"] for r in rows):
@@ -230,13 +251,13 @@ def toxicity(docs: DataFrame, labels: DataFrame, settings: Settings = Settings()
     stems, weights = fit(docs, labels, settings)
 
     @F.pandas_udf(DoubleType())
-    def score(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
+    def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         voters, value, base = Voters(stems), weights.tolist(), float(weights[-1])
-        for texts, langs in batches:
-            total = np.array([base + sum(value[i] for i in voters.votes(*x)) for x in zip(texts, langs)], float)
+        for texts in batches:
+            total = np.array([base + sum(value[i] for i in voters.votes(x)) for x in texts], float)
             yield pd.Series(1 / (1 + np.exp(-np.clip(total, -30, 30))))
 
-    return docs.select("doc_id", score(whole_text(F.col("text")), language(docs)).alias("score"))
+    return docs.select("doc_id", score(whole_text(F.col("text"))).alias("score"))
 
 
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
