@@ -36,7 +36,7 @@ ROWS = 500
 #: So many labels at most are packed three to a long.
 PACKED = 1 << BITS
 #: Characters of text whose sequences one task unites at a time.
-RANGE_CHARS = 4_000_000
+RANGE_CHARS = 3_000_000
 #: To place the range borders: sampled phrases per range, and words between two of them.
 SAMPLES, EVERY = 40, 100
 
@@ -152,9 +152,9 @@ def border_code(known: list[str], phrase: tuple[str, ...]) -> int:
 
 
 PIECE_COLUMNS = ("lang string, range int, n_words long, words array<string>, first array<int>, first_to array<int>, "
-                 "middle_at array<int>, middle array<int>, middle_to array<int>, last_at array<int>, last array<int>, count array<long>")
+                 "middle_at array<int>, middle array<int>, middle_to array<int>, last_at array<int>, last array<int>, count array<int>")
 _PIECE = pa.schema([("lang", pa.string()), ("range", pa.int32()), ("n_words", pa.int64()), ("words", pa.list_(pa.string())),
-                    *((f, pa.list_(pa.int32())) for f in Automaton._fields[:-1]), ("count", pa.list_(pa.int64()))])
+                    *((f, pa.list_(pa.int32())) for f in Automaton._fields)])  # a shard has fewer than 2 ** 31 words
 
 
 def _pieces(lang: str, words: pa.Array, borders: list[tuple[str, ...]]) -> Iterator[pa.RecordBatch]:
@@ -231,7 +231,7 @@ def united(pieces: list[dict]) -> tuple[list[str], list[np.ndarray], np.ndarray]
     begin = np.flatnonzero(np.concatenate(([True], pair[1:] != pair[:-1])))
     pair, three = np.divmod(pair[begin], size)
     one, two = np.divmod(pair if distinct is None else distinct[pair], size)
-    return coded.dictionary.take(pa.array(order)).to_pylist(), [one, two, three], np.add.reduceat(count, begin)
+    return coded.dictionary.take(pa.array(order)).to_pylist(), [one, two, three], np.add.reduceat(count, begin, dtype=np.int64)
 
 
 _COUNTED = pa.schema([("lang", pa.string()), ("words", pa.int32()), ("phrase", pa.string()), ("a", pa.int64())])
@@ -258,7 +258,7 @@ def _frequent(min_count: int):
                     pieces = []
                 key = now
                 pieces.append({"words": row["words"].values, "n_words": row["n_words"].as_py(),
-                               "automaton": Automaton(*(row[f].values.to_numpy().astype(np.int64) for f in Automaton._fields))})
+                               "automaton": Automaton(*(row[f].values.to_numpy() for f in Automaton._fields))})
         if pieces:
             yield frequent(key[0], pieces)
 
