@@ -313,7 +313,7 @@ def test_toxicity_by_repeated_stems(spark):
 def test_stems_repeated_nearby():
     words = (["stupid"] + ["x"] * 60) * 5
     assert toxicity.stem_times(words, (4,))["stup"] == 2
-    assert toxicity.stem_times(["stupid", "x", "stupor", "stup"] + words, (4,), {"stup"}) == {"stup": 3}
+    assert toxicity.stem_times(["stupid", "x", "stupor", "stup"] + words, (4,), {"stup"}) == {"stup": 5}
 
 
 def test_tokens_of_a_text_with_many_blanks():

@@ -28,7 +28,7 @@ SEED_STEMS = ("idiot", "moron", "stupid", "scumbag", "pathetic", "worthless")
 PATTERNS = {"shouting": r"(?:\b[A-Z]{4,}\b\W+){4}", "exclaiming": r"!{2,}", "masked": r"\b\w\*{2,}\w*"}
 STEM_LENGTHS = (4, 5, 6)
 #: How many words of a text must share a stem before a voter speaks up.
-TIMES = (1, 2, 3)
+TIMES = (1, 2, 3, 4, 6)
 #: Repeats count within so many words; a long text repeats any stem somewhere.
 NEARBY = 100
 #: Stands for all languages together.
@@ -61,7 +61,7 @@ class Settings:
     voters: int = 300
     min_rows: int = 3
     min_share: float = 0.02
-    min_odds: float = 20.0
+    min_odds: float = 60.0
     min_evidence: float = 10.0
 
 
