@@ -100,32 +100,55 @@ CHECKED_KINDS = (
 CONTEXT = 40
 
 
+#: More pieces than ``REACH`` characters can span: every second one is a match of four or more.
+PIECES = 2 * (REACH // 4 + 1)
+
+
+def _running_total(numbers: Column) -> Column:
+    """Sums of an array up to each place. Each step adds the sum that ends 1, 2, 4, ...
+    places before, so the work is n log n."""
+    steps = F.sequence(F.lit(0), F.length(F.bin(F.size(numbers))) - 1)
+    return F.aggregate(steps, numbers, lambda sums, k: F.transform(
+        sums, lambda x, i: x + F.coalesce(F.get(sums, i - F.call_function("shiftleft", F.lit(1), k)), F.lit(0))))
+
+
+def _let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` computed once, however often lambdas read it."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
 def found(text: Column, kind: Kind) -> Column:
     """Valid spans of one kind, leftmost first: kind, start, end and score.
 
-    The pieces between matches give the positions: a match starts where the
-    pieces and matches before it end."""
-    hits, gaps = F.regexp_extract_all(text, F.lit(kind.pattern), F.lit(0)), F.split(text, kind.pattern)
-    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<s:int,e:int,x:string>>").alias("spans"))
-
-    def step(acc: Column, pair: Column) -> Column:
-        s = acc["at"] + F.length(pair["gap"])
-        e = s + F.length(pair["hit"])
-        span = F.struct(s.alias("s"), e.alias("e"), pair["hit"].alias("x"))
-        return F.struct(e.alias("at"), F.array_append(acc["spans"], span).alias("spans"))
-
-    pairs = F.filter(F.arrays_zip(gaps.alias("gap"), hits.alias("hit")), lambda p: p["hit"].isNotNull())
-    spans = F.aggregate(pairs, start, step, lambda acc: acc["spans"])
-    if kind.whole:
-        spans = F.transform(spans, lambda m: F.struct(
-            m["s"].alias("s"), kind.whole(F.substr(text, m["s"] + 1, F.lit(REACH))).alias("x")))
-        spans = F.transform(spans, lambda m: F.struct(m["s"].alias("s"), (m["s"] + F.length(m["x"])).alias("e"), m["x"].alias("x")))
-    spans = F.filter(spans, lambda m: kind.valid(m["x"]))
-    near = lambda m: F.lower(F.concat(
-        F.substr(text, F.greatest(m["s"] - CONTEXT + 1, F.lit(1)), F.least(m["s"], F.lit(CONTEXT))), F.lit("\n"),
-        F.substr(text, m["e"] + 1, F.lit(CONTEXT))))
-    scored = F.transform(spans, lambda m: F.struct(
-        F.lit(kind.name).alias("kind"), m["s"].alias("start"), m["e"].alias("end"),
+    The text is cut into pieces, every second one a match. Running totals of their
+    lengths give the positions and the next pieces give the context, so that no step
+    counts from the start of the text."""
+    gaps, hits = F.split(text, kind.pattern), F.regexp_extract_all(text, F.lit(kind.pattern), F.lit(0))
+    pieces = F.flatten(F.transform(F.arrays_zip(gaps.alias("gap"), hits.alias("hit")),
+                                   lambda p: F.array(p["gap"], F.coalesce(p["hit"], F.lit("")))))
+
+    def spans(cut: Column) -> Column:
+        def span(hit: Column, i: Column) -> Column:
+            at = 2 * i + 1  # the place of the match among the pieces
+            behind = F.array_join(F.slice(cut["tails"], F.greatest(at - PIECES, F.lit(0)) + 1, F.least(at, F.lit(PIECES))), "")
+            ahead = F.array_join(F.slice(cut["heads"], at + 2, F.lit(PIECES)), "")
+            start = F.get(cut["ends"], at - 1)
+            if not kind.whole:
+                return F.struct(start.alias("s"), hit.alias("x"), behind.alias("behind"), ahead.alias("ahead"))
+            return _let(F.concat(hit, ahead), lambda rest: _let(kind.whole(F.left(rest, F.lit(REACH))), lambda x: F.struct(
+                start.alias("s"), x.alias("x"), behind.alias("behind"), F.substr(rest, F.length(x) + 1).alias("ahead"))))
+
+        return F.transform(cut["hits"], span)
+
+    measured = _let(pieces, lambda p: F.struct(
+        F.filter(p, lambda x, i: (i % 2 == 1) & (i < F.size(p) - 1)).alias("hits"),
+        _running_total(F.transform(p, F.length)).alias("ends"),
+        F.transform(p, lambda x: F.left(x, F.lit(REACH + CONTEXT))).alias("heads"),
+        F.transform(p, lambda x: F.right(x, F.lit(CONTEXT))).alias("tails")))
+    valid = F.filter(_let(measured, spans), lambda m: kind.valid(m["x"]))
+    near = lambda m: F.lower(F.concat(F.right(m["behind"], F.lit(CONTEXT)), F.lit("\n"), F.left(m["ahead"], F.lit(CONTEXT))))
+    scored = F.transform(valid, lambda m: F.struct(
+        F.lit(kind.name).alias("kind"), m["s"].alias("start"), (m["s"] + F.length(m["x"])).alias("end"),
         (F.lit(kind.prior) + F.when(near(m).rlike(kind.context), 0.1).otherwise(0.0)).alias("score")))
     none = F.array().cast("array<struct<kind:string,start:int,end:int,score:double>>")
     return F.when(F.contains(text, F.lit(kind.needs)), scored).otherwise(none) if kind.needs else scored
