@@ -47,13 +47,17 @@ TIER_STATE = T.StructType([
     T.StructField("decisions", T.LongType()), T.StructField("batch_id", T.LongType())])
 
 
+def _tiers(out_dir: str) -> sinks.BatchTable:
+    return sinks.BatchTable(f"{out_dir}/tiers", TIER_STATE, ["risk_level", "action"], latest=True)
+
+
 def tier_counts_stream(scores: DataFrame) -> DataFrame:
     d = dec.with_decisions(scores).where(F.col("risk_level").isNotNull())
     return d.groupBy("risk_level", "action").agg(F.count(F.lit(1)).alias("decisions"))
 
 
 def read_tier_counts(spark: SparkSession, out_dir: str) -> DataFrame:
-    counts = sinks.latest_by_key(spark, f"{out_dir}/tiers", TIER_STATE, ["risk_level", "action"])
+    counts = _tiers(out_dir).read(spark)
     total = counts.agg(F.sum("decisions")).scalar()
     return counts.withColumn("share", F.col("decisions") / total)
 
@@ -65,6 +69,10 @@ HIST_STATE = T.StructType([T.StructField("k", T.IntegerType())]
                              T.StructField("batch_id", T.LongType())])
 
 
+def _histogram(out_dir: str) -> sinks.BatchTable:
+    return sinks.BatchTable(f"{out_dir}/histogram", HIST_STATE, ["k"], latest=True)
+
+
 def histogram_stream(scores: DataFrame) -> DataFrame:
     d = dec.with_decisions(scores)
     s = F.col("s")
@@ -75,7 +83,7 @@ def histogram_stream(scores: DataFrame) -> DataFrame:
 
 def read_histogram(spark: SparkSession, out_dir: str) -> DataFrame:
     """Always twelve rows; an empty stream gives zero counts."""
-    current = sinks.latest_by_key(spark, f"{out_dir}/histogram", HIST_STATE, ["k"])
+    current = _histogram(out_dir).read(spark)
     base = spark.range(1).select(F.lit(1).alias("k"))
     row = base.join(current, "k", "left").select(
         *[F.coalesce(F.col(c), F.lit(0)).alias(c) for c in HIST_COLS],
@@ -95,6 +103,10 @@ SCORE_PANE_STATE = T.StructType([T.StructField("pane", T.LongType())]
                                 + [T.StructField("batch_id", T.LongType())])
 
 
+def _score_panes(out_dir: str) -> sinks.BatchTable:
+    return sinks.BatchTable(f"{out_dir}/score_panes", SCORE_PANE_STATE, ["pane"])
+
+
 def score_panes(scores: DataFrame) -> DataFrame:
     d = dec.with_decisions(scores).where(F.col("s").isNotNull())
     d = d.withColumn("bucket", dec.bucket_label("s"))
@@ -105,8 +117,7 @@ def score_panes(scores: DataFrame) -> DataFrame:
 
 
 def read_heatmap(spark: SparkSession, out_dir: str) -> DataFrame:
-    panes = sinks.summed_by_key(spark, f"{out_dir}/score_panes", SCORE_PANE_STATE, ["pane"])
-    return mon.heatmap_from_panes(panes)
+    return mon.heatmap_from_panes(_score_panes(out_dir).read(spark))
 
 
 ALERT_SCHEMA = T.StructType([
@@ -149,7 +160,7 @@ def read_alerts(spark: SparkSession, out_dir: str) -> DataFrame:
 def run_tier_counts(spark: SparkSession, source: str, out_dir: str,
                     max_files_per_trigger: int | None = None) -> DataFrame:
     scores = stream_table(spark, source, S.SCORE_LOG, max_files_per_trigger)
-    sinks.run_available(tier_counts_stream(scores), f"{out_dir}/tiers",
+    sinks.run_available(tier_counts_stream(scores), _tiers(out_dir),
                         f"{out_dir}/_ckpt_tiers", "update")
     return read_tier_counts(spark, out_dir)
 
@@ -157,7 +168,7 @@ def run_tier_counts(spark: SparkSession, source: str, out_dir: str,
 def run_histogram(spark: SparkSession, source: str, out_dir: str,
                   max_files_per_trigger: int | None = None) -> DataFrame:
     scores = stream_table(spark, source, S.SCORE_LOG, max_files_per_trigger)
-    sinks.run_available(histogram_stream(scores), f"{out_dir}/histogram",
+    sinks.run_available(histogram_stream(scores), _histogram(out_dir),
                         f"{out_dir}/_ckpt_histogram", "update")
     return read_histogram(spark, out_dir)
 
@@ -165,7 +176,7 @@ def run_histogram(spark: SparkSession, source: str, out_dir: str,
 def run_heatmap(spark: SparkSession, source: str, out_dir: str,
                 max_files_per_trigger: int | None = None) -> DataFrame:
     scores = stream_table(spark, source, S.SCORE_LOG, max_files_per_trigger)
-    sinks.run_available(scores, f"{out_dir}/score_panes", f"{out_dir}/_ckpt_score_panes",
+    sinks.run_available(scores, _score_panes(out_dir), f"{out_dir}/_ckpt_score_panes",
                         transform=score_panes)
     return read_heatmap(spark, out_dir)
 
@@ -184,6 +195,14 @@ LATENCY_PANE_STATE = T.StructType([
     + [T.StructField("batch_id", T.LongType())])
 
 
+def _rate_panes(out_dir: str) -> sinks.BatchTable:
+    return sinks.BatchTable(f"{out_dir}/rate_panes", RATE_PANE_STATE, ["pane", "handler", "method", "status_class"])
+
+
+def _latency_panes(out_dir: str) -> sinks.BatchTable:
+    return sinks.BatchTable(f"{out_dir}/latency_panes", LATENCY_PANE_STATE, ["pane", "handler", "method"])
+
+
 def request_panes(requests: DataFrame, keys, buckets: bool) -> DataFrame:
     r = requests.withColumn("status_class", status_class("status"))
     d = F.col("duration_s")
@@ -200,7 +219,7 @@ def run_request_rate(spark: SparkSession, source: str, out_dir: str,
                      max_files_per_trigger: int | None = None) -> DataFrame:
     requests = stream_table(spark, source, S.REQUEST_LOG, max_files_per_trigger)
     keys = ["handler", "method", "status_class"]
-    sinks.run_available(requests, f"{out_dir}/rate_panes", f"{out_dir}/_ckpt_rate_panes",
+    sinks.run_available(requests, _rate_panes(out_dir), f"{out_dir}/_ckpt_rate_panes",
                         transform=lambda batch: request_panes(batch, keys, False))
     return read_request_rate(spark, out_dir)
 
@@ -208,18 +227,14 @@ def run_request_rate(spark: SparkSession, source: str, out_dir: str,
 def run_latency_p95(spark: SparkSession, source: str, out_dir: str,
                     max_files_per_trigger: int | None = None) -> DataFrame:
     requests = stream_table(spark, source, S.REQUEST_LOG, max_files_per_trigger)
-    sinks.run_available(requests, f"{out_dir}/latency_panes", f"{out_dir}/_ckpt_latency_panes",
+    sinks.run_available(requests, _latency_panes(out_dir), f"{out_dir}/_ckpt_latency_panes",
                         transform=lambda batch: request_panes(batch, ["handler", "method"], True))
     return read_latency_p95(spark, out_dir)
 
 
 def read_request_rate(spark: SparkSession, out_dir: str) -> DataFrame:
-    panes = sinks.summed_by_key(spark, f"{out_dir}/rate_panes", RATE_PANE_STATE,
-                                ["pane", "handler", "method", "status_class"])
-    return mon.request_rate_from_panes(panes)
+    return mon.request_rate_from_panes(_rate_panes(out_dir).read(spark))
 
 
 def read_latency_p95(spark: SparkSession, out_dir: str) -> DataFrame:
-    panes = sinks.summed_by_key(spark, f"{out_dir}/latency_panes", LATENCY_PANE_STATE,
-                                ["pane", "handler", "method"])
-    return mon.latency_p95_from_panes(panes)
+    return mon.latency_p95_from_panes(_latency_panes(out_dir).read(spark))

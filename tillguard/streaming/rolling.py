@@ -33,10 +33,14 @@ RECORDS = ("feed_id long, transaction_id string, cashier_id string, timestamp ti
            "void_count double, no_sale_count double, hour long, batch_id long")
 
 
+def _features(out_dir: str) -> sinks.BatchTable:
+    return sinks.BatchTable(f"{out_dir}/rolling", SINK_SCHEMA, ["feed_id"], latest=True)
+
+
 def rolling_writer(out_dir: str, window_seconds: int = S.ROLLING_WINDOW_SECONDS):
     """A foreachBatch function that stores a batch's records and writes the
     features of every record whose frame they enter."""
-    def write(batch: DataFrame, batch_id: int) -> None:
+    def changed_features(batch: DataFrame, batch_id: int) -> DataFrame:
         spark = batch.sparkSession
         records = f"{out_dir}/records"
         known = lf.valid_requests(batch).where(
@@ -51,8 +55,7 @@ def rolling_writer(out_dir: str, window_seconds: int = S.ROLLING_WINDOW_SECONDS)
         new = table.where(F.col("batch_id") == batch_id).select("cashier_id", "hour").distinct()
         first, last = new.agg(F.min("hour"), F.max("hour")).first()
         if first is None:  # no valid record
-            spark.createDataFrame([], OUTPUT).write.mode("overwrite").parquet(f"{out_dir}/rolling/batch_id={batch_id}")
-            return
+            return spark.createDataFrame([], OUTPUT)
         # frames of the touched hour and the next one change; they reach one hour back
         near = new.select("cashier_id", F.explode(F.array(*[
             F.struct((F.col("hour") + d).alias("hour"), F.lit(d >= 0).alias("changed"))
@@ -60,8 +63,12 @@ def rolling_writer(out_dir: str, window_seconds: int = S.ROLLING_WINDOW_SECONDS)
                 F.max("x.changed").alias("changed"))
         rows = table.where(F.col("hour").between(first - 1, last + 1)).join(near, ["cashier_id", "hour"])
         features = rolling_hour_features(rows.drop("batch_id"), window_seconds=window_seconds)
-        features.where("changed").select(*[F.col(f.name).cast(f.dataType) for f in OUTPUT.fields]) \
-            .write.mode("overwrite").parquet(f"{out_dir}/rolling/batch_id={batch_id}")
+        return features.where("changed").select(*[F.col(f.name).cast(f.dataType) for f in OUTPUT.fields])
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        changed_features(batch, batch_id).write.mode("overwrite").parquet(f"{out_dir}/rolling/batch_id={batch_id}")
+        _features(out_dir).merge(batch.sparkSession, batch_id)
+
     return write
 
 
@@ -78,5 +85,4 @@ def run_stream_rolling(spark: SparkSession, source: str, out_dir: str,
 
 
 def read_stream_rolling(spark: SparkSession, out_dir: str) -> DataFrame:
-    return sinks.latest_by_key(spark, f"{out_dir}/rolling", SINK_SCHEMA, ["feed_id"]).select(
-        *[f.name for f in OUTPUT.fields])
+    return _features(out_dir).read(spark).select(*OUTPUT.names)
