@@ -37,8 +37,12 @@ def plant_patterns(df: DataFrame, seed: int = S.SEED, id_columns=None,
                    label: str = "is_fraud") -> DataFrame:
     """Return every row once, with ``planted`` naming the pattern planted
     into it (NULL for untouched rows) and its columns overwritten."""
-    sizes = pattern_sizes(df.count())
-    total = sum(sizes.values())
+    sizes: dict[str, int] = {}
+
+    def total(n: int) -> int:
+        sizes.update(pattern_sizes(n))
+        return sum(sizes.values())
+
     cols = list(id_columns or df.columns)
     ranked = rank_smallest_draws(df, total, seed, "plant", cols, "_plant_rank")
     r = F.col("_plant_rank")

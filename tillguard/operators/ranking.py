@@ -8,7 +8,9 @@ full sort key, so any key -- however hot -- is split over many tasks:
 2. tag each row with its partition and its place inside it, and checkpoint
    the tagged rows so the tags survive task retries unchanged;
 3. count (or sum) per (partition, group): at most partitions + groups rows;
-4. turn those totals into per-partition offsets and add them back.
+4. turn those totals into per-partition offsets and add them back. The offsets are
+   stored, counted and sent to all tasks, so the ranked rows stay where they are;
+   only with more than ``SENT_OFFSETS`` groups is the join shuffled.
 
 Ties in the sort key take consecutive ranks in an unspecified order.
 """
@@ -23,6 +25,8 @@ from pyspark.sql import functions as F
 from ..session import reliable_checkpoint
 
 _PART, _ROW = "_rk_part", "_rk_row"
+#: Offsets (partitions + groups at most) up to which they are sent to all tasks.
+SENT_OFFSETS = 2_000_000
 
 
 def _num_partitions(df: DataFrame, num_partitions: int | None) -> int:
@@ -55,7 +59,9 @@ def _renamed_group(group: Sequence[str]) -> list[str]:
 def _join_offsets(tagged: DataFrame, offsets: DataFrame, group: Sequence[str]) -> DataFrame:
     """Attach per-(partition, group) offsets; group values may be NULL."""
     alias = _renamed_group(group)
-    off = offsets
+    off = reliable_checkpoint(offsets)
+    if off.count() <= SENT_OFFSETS:
+        off = F.broadcast(off)
     for g, a in zip(group, alias):
         off = off.withColumnRenamed(g, a)
     off = off.withColumnRenamed(_PART, "_rk_opart")

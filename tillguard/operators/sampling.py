@@ -7,8 +7,9 @@
 * exact sample: exactly floor(n f) rows, the ones with the smallest seeded
   hash draws.
 
-Selections by smallest draw rank only the rows in a narrow band around the
-cut; rows below it are in, rows above it out, so no table is sorted.
+Selections by smallest draw count the draws in narrow buckets first. That one
+aggregate gives the totals and the bucket with the cut; the rows of this bucket are
+ranked, rows below it are in and rows above it out, so no table is sorted.
 
 Counts are exact; draws depend only on the seed and each row's values, so
 they do not change with partitioning.  Sizes are computed from a few
@@ -17,14 +18,15 @@ counts on the driver; rows never leave the executors."""
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 from fractions import Fraction
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from .. import schemas as S
 from ..functions.hashing import unit_draw
+from ..session import reliable_checkpoint
 from .ranking import with_positions
 
 
@@ -80,59 +82,52 @@ def stratified_test_sizes(df: DataFrame, label: str = "is_fraud",
     return largest_remainder_quotas(counts, ceil_fraction(n, test_fraction)), counts
 
 
-def smallest_draw_members(drawn: DataFrame, quotas: dict, group: str | None,
+#: Equal ranges that draws are counted in; their counts per group go to the driver.
+DRAW_BUCKETS = 1 << 14
+
+
+def _bucket(draw: str) -> Column:
+    return F.floor(F.col(draw) * DRAW_BUCKETS)
+
+
+def draw_histogram(drawn: DataFrame, group: str | None = None, draw: str = "_draw") -> dict[object, dict[int, int]]:
+    """Rows per draw bucket of each group (0 without groups, such as labels)."""
+    key = F.col(group) if group else F.lit(0)
+    out: dict[object, dict[int, int]] = {}
+    for g, bucket, n in drawn.groupBy(key.alias("g"), _bucket(draw).alias("b")).agg(F.count(F.lit(1))).collect():
+        out.setdefault(g, {})[bucket] = n
+    return out
+
+
+def bucket_of_rank(histogram: Mapping[int, int], k: int) -> tuple[int, int]:
+    """The bucket that holds the ``k``-th smallest draw, and the rows before it."""
+    before = 0
+    for bucket, n in sorted(histogram.items()):
+        if before + n >= k:
+            return bucket, before
+        before += n
+    return DRAW_BUCKETS, before
+
+
+def smallest_draw_members(drawn: DataFrame, quotas: Callable[[dict], dict], group: str | None,
                           columns: Sequence[str], draw: str = "_draw",
                           name: str = "_member") -> DataFrame:
-    """Flag, per group, the ``quotas[g]`` rows with the smallest draws
-    (ties broken by the row's values), without sorting the table.
-
-    For each group a narrow draw band around the expected cut is chosen; the
-    rows below the band are members, the rows above are not, and only the
-    rows inside the band (about 12 * sqrt(quota) of them) are ranked.  One
-    small aggregate checks that the cut falls inside the band; otherwise the
-    band is widened.  Every row is returned once, with ``name`` true or
-    false."""
-    key = F.col(group) if group else F.lit(0)
-    keys = list(quotas)
-    counts = {k: 0 for k in keys}
-    for r in drawn.groupBy(key.alias("_g")).count().collect():
-        counts[r["_g"]] = r["count"]
-    widen = 1.0
-    while True:
-        bands = {}
-        for g in keys:
-            n, k = counts.get(g, 0), quotas[g]
-            if n == 0 or k <= 0:
-                bands[g] = (0.0, 0.0)
-            elif k >= n:
-                bands[g] = (1.0, 1.0)
-            else:
-                margin = widen * (6.0 * math.sqrt(k) + 50.0) / n
-                bands[g] = (max(0.0, k / n - margin), min(1.0, k / n + margin))
-        lo = F.lit(None).cast("double")
-        hi = F.lit(None).cast("double")
-        for g, (a, b) in bands.items():
-            match = key == F.lit(g)
-            lo = F.when(match, F.lit(a)).otherwise(lo)
-            hi = F.when(match, F.lit(b)).otherwise(hi)
-        staged = drawn.withColumns({"_lo": lo, "_hi": hi})
-        below = F.col(draw) < F.col("_lo")
-        inside = (F.col(draw) >= F.col("_lo")) & (F.col(draw) < F.col("_hi"))
-        tally = {r["_g"]: (r["below"], r["inside"]) for r in staged.groupBy(key.alias("_g")).agg(
-            F.count_if(below).alias("below"), F.count_if(inside).alias("inside")).collect()}
-        ok = all(tally.get(g, (0, 0))[0] <= quotas[g] <= sum(tally.get(g, (0, 0)))
-                 for g in keys if 0 < quotas[g] < counts.get(g, 0))
-        if ok or widen > 1e6:
-            break
-        widen *= 4.0
-    need = F.lit(0).cast("long")
-    for g in keys:
-        need = F.when(key == F.lit(g), F.lit(quotas[g] - tally.get(g, (0, 0))[0])).otherwise(need)
-    part_cols = [group] if group else []
-    band = with_positions(staged.where(inside), [draw, *columns], part_cols, "_band_pos")
+    """Flag, per group, the rows with the smallest draws (ties broken by the
+    row's values), without sorting the table. ``quotas`` turns the rows per
+    group into the members per group.
+
+    The input is read three times: for the histogram, for the rows in the
+    buckets with a cut, which are stored and ranked, and for all others."""
+    histogram = draw_histogram(drawn, group, draw)
+    key, cut, need = F.col(group) if group else F.lit(0), F.lit(0), F.lit(0)
+    for g, quota in quotas({g: sum(h.values()) for g, h in histogram.items()}).items():
+        bucket, before = bucket_of_rank(histogram.get(g, {}), quota)
+        match = key.eqNullSafe(F.lit(g))
+        cut, need = F.when(match, F.lit(bucket)).otherwise(cut), F.when(match, F.lit(quota - before)).otherwise(need)
+    at_cut = _bucket(draw) == cut
+    band = with_positions(reliable_checkpoint(drawn.where(at_cut)), [draw, *columns], [group] if group else [], "_band_pos")
     band = band.withColumn(name, F.col("_band_pos") <= need).drop("_band_pos")
-    rest = staged.where(~inside).withColumn(name, below)
-    return band.unionByName(rest).drop("_lo", "_hi")
+    return band.unionByName(drawn.where(~at_cut).withColumn(name, _bucket(draw) < cut))
 
 
 def stratified_split(df: DataFrame, label: str = "is_fraud", test_fraction: float = S.TEST_FRACTION,
@@ -141,47 +136,43 @@ def stratified_split(df: DataFrame, label: str = "is_fraud", test_fraction: floa
     the smallest seeded draws fill that label's test quota.  Only the rows
     near each label's cut are ranked, so the table is never sorted."""
     columns = list(columns or df.columns)
-    quotas, _ = stratified_test_sizes(df, label, test_fraction)
+    quotas = lambda counts: largest_remainder_quotas(counts, ceil_fraction(sum(counts.values()), test_fraction))
     drawn = df.withColumn("_draw", unit_draw(seed, columns, "stratified"))
     flagged = smallest_draw_members(drawn, quotas, label, columns)
     split = F.when(F.col("_member"), F.lit("test")).otherwise(F.lit("train"))
     return flagged.withColumn("split", split).drop("_draw", "_member")
 
 
-def rank_smallest_draws(df: DataFrame, k: int, seed: int, salt: str,
+def rank_smallest_draws(df: DataFrame, size: Callable[[int], int], seed: int, salt: str,
                         columns: Sequence[str] | None = None, name: str = "draw_rank") -> DataFrame:
     """Rank 1..k for the k rows with the smallest seeded draws, NULL for all
-    other rows; every row is returned once.
+    other rows; every row is returned once. ``size`` turns the number of rows into k.
 
-    Only rows under a draw threshold (about k plus a safety margin of the
-    table) are ranked, so the sort touches roughly k rows, not the table;
-    should fewer than k fall under it, the threshold is raised."""
+    Only the rows up to the draw bucket that holds the k-th are stored and ranked, so
+    the sort touches little more than k rows."""
     columns = list(columns or df.columns)
     drawn = df.withColumn("_draw", unit_draw(seed, columns, salt))
-    if k <= 0:
-        return drawn.withColumn(name, F.lit(None).cast("long")).drop("_draw")
-    n = df.count()
+    histogram = draw_histogram(drawn).get(0, {})
+    n = sum(histogram.values())
+    k = size(n)
     if k > n:
         raise ValueError(f"cannot draw {k} rows from {n}")
-    threshold = min(1.0, (k + 6.0 * math.sqrt(k) + 50.0) / max(n, 1))
-    while True:
-        candidates = drawn.where(F.col("_draw") < F.lit(threshold))
-        if threshold >= 1.0 or candidates.count() >= k:
-            break
-        threshold = min(1.0, threshold * 2.0)
-    ranked = with_positions(candidates, ["_draw", *columns], [], name)
+    if k <= 0:
+        return drawn.withColumn(name, F.lit(None).cast("long")).drop("_draw")
+    last, _ = bucket_of_rank(histogram, k)
+    ranked = with_positions(reliable_checkpoint(drawn.where(_bucket("_draw") <= last)), ["_draw", *columns], [], name)
     ranked = ranked.withColumn(name, F.when(F.col(name) <= F.lit(k), F.col(name)))
-    rest = drawn.where(F.col("_draw") >= F.lit(threshold)).withColumn(name, F.lit(None).cast("long"))
+    rest = drawn.where(_bucket("_draw") > last).withColumn(name, F.lit(None).cast("long"))
     return ranked.unionByName(rest).drop("_draw")
 
 
 def exact_sample(df: DataFrame, fraction: float = 0.01, seed: int = S.SEED) -> DataFrame:
     """Exactly floor(n * fraction) rows without replacement; every row has
     the same chance and the same seed gives the same rows."""
-    k = floor_fraction(df.count(), fraction)
     columns = list(df.columns)
     drawn = df.withColumn("_draw", unit_draw(seed, columns, "sample"))
-    flagged = smallest_draw_members(drawn, {0: k}, None, columns)
+    quotas = lambda counts: {0: floor_fraction(counts.get(0, 0), fraction)}
+    flagged = smallest_draw_members(drawn, quotas, None, columns)
     return flagged.where(F.col("_member")).drop("_draw", "_member")
 
 
