@@ -58,3 +58,10 @@ def test_shift_ends_after_more_than_the_gap(spark):
     decisions = spark.createDataFrame([(1, "T0"), (1, "T0"), (2, "T0"), (3, "T7")], "score_id long, transaction_id string")
     out = cashier_shifts(requests, decisions.withColumn("risk_level", F.lit("High Risk"))).orderBy("shift_start").collect()
     assert [(r.cashier_id, r.transactions, r.voids, r.high_risk) for r in out] == [("C1", 2, 2, 2), ("C1", 2, 2, 0)]
+
+
+def test_published_files_are_bounded(spark, tmp_path):
+    rows = spark.range(25).selectExpr("cast(id as string) transaction_id").coalesce(1)
+    files.write_csv(rows, str(tmp_path / "csv"), rows_per_file=10)
+    assert len(list((tmp_path / "csv").glob("part-*.csv"))) == 3
+    assert files.read_csv(spark, str(tmp_path / "csv")).count() == 25

@@ -16,11 +16,12 @@ CSV_OPTIONS = {"header": True, "escape": '"', "timeZone": "UTC", "timestampForma
 JSON_TIMESTAMP = "yyyy-MM-dd HH:mm:ss"
 
 
-def write_csv(df: DataFrame, path: str) -> None:
+def write_csv(df: DataFrame, path: str, rows_per_file: int = 1_000_000) -> None:
     """Write a header CSV (no index column) to a new path; timestamps keep
     microseconds and text keeps its blanks (ids like 'C012 ' are distinct
-    cashiers).  An existing path is an error, never replaced."""
-    df.write.mode("errorifexists").options(**CSV_OPTIONS).csv(path)
+    cashiers).  An existing path is an error, never replaced.  Files are bounded,
+    since each is read by one task."""
+    df.write.mode("errorifexists").option("maxRecordsPerFile", rows_per_file).options(**CSV_OPTIONS).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType = TRANSACTIONS) -> DataFrame:
