@@ -8,9 +8,11 @@ from __future__ import annotations
 import contextlib
 import datetime as dt
 import io
+import re
 
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from tillguard.models import forest as iso
 from tillguard.operators import features as ft
@@ -96,3 +98,15 @@ def test_forest_fit_is_partition_independent(spark, sf001):
     assert a.nodes.sort_values(key).reset_index(drop=True).equals(
         b.nodes.sort_values(key).reset_index(drop=True))
     assert a.offset == b.offset
+
+
+def test_hour_totals_are_sent_once(spark):
+    rows = spark.createDataFrame(
+        [("t1", "c1", 0, 1, 0), ("t2", "c1", 60, 2, 1)],
+        "transaction_id string, cashier_id string, at long, void_count long, no_sale_count long",
+    ).withColumn("timestamp", F.timestamp_seconds("at"))
+    rolled = ft.rolling_window_features(rows)
+    assert [r.rolling_void_count for r in rolled.orderBy("at").collect()] == [1.0, 3.0]
+    executed = rolled._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[-1]
+    # rows by cashier and second, totals by cashier and bucket, and the totals' way back
+    assert len(re.findall(r"Exchange hashpartitioning", executed)) <= 3
