@@ -113,3 +113,13 @@ def test_time_and_id_text(spark):
     assert [r.s for r in out] == ["2026-04-01 10:00:00", "2026-04-01 10:00:00", None]
     assert [r.id for r in out] == ["T000042", "T1234567", "T000007"]
     assert out[1].ts.microsecond == 250000
+
+
+def test_stored_profile_gives_the_same_features(spark, sf001, tmp_path):
+    rows = fp.transactions(spark, sf001)
+    feats, profile = ft.feature_table(rows, profile_path=str(tmp_path / "profile"))
+    plain, computed = ft.feature_table(rows)
+    assert profile.inputFiles() and all(str(tmp_path) in f for f in profile.inputFiles())
+    assert sorted(profile.collect()) == sorted(computed.collect())
+    key = lambda r: tuple(map(str, r))
+    assert sorted(feats.collect(), key=key) == sorted(plain.collect(), key=key)
