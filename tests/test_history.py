@@ -152,3 +152,10 @@ def test_band_selection_exact_with_identical_rows(spark):
     test = Counter(r.is_fraud for r in out if r.split == "test")
     assert len(out) == 1030 and test == {0: 200, 1: 6}
     assert len(smp.exact_sample(df, 0.1, 7).collect()) == 103
+
+
+def test_published_text_is_compressed(spark, sf001):
+    out = hp.publish_split(spark, sf001)
+    for part in ("history", "live"):
+        names = [f.rsplit("/", 1)[-1] for f in spark.read.text(out[part]).inputFiles()]
+        assert names and all(n.endswith(".gz") for n in names)

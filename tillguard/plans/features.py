@@ -109,7 +109,7 @@ def write_feature_table(tx: DataFrame, out_dir: str | None = None) -> DataFrame:
     set aside for lacking a cashier or a time.  Returns the written table."""
     spark = tx.sparkSession
     out_dir = out_dir or new_run_folder(spark, "feature_table")
-    feats, profile = ft.feature_table(tx)
+    feats, _ = ft.feature_table(tx, profile_path=f"{out_dir}/profile")
     order = [F.col("cashier_id"), F.col("timestamp"), F.col("transaction_id")]
     n = int(spark.conf.get("spark.sql.shuffle.partitions"))
     # range partitioning samples its input first; keep the computed features
@@ -120,7 +120,6 @@ def write_feature_table(tx: DataFrame, out_dir: str | None = None) -> DataFrame:
          .write.mode("errorifexists").parquet(f"{out_dir}/features"))
     finally:
         feats.unpersist()
-    profile.write.mode("errorifexists").parquet(f"{out_dir}/profile")
     (tx.where(F.col("cashier_id").isNull() | F.col("timestamp").isNull())
      .withColumn("reason", F.when(F.col("cashier_id").isNull(), F.lit("missing cashier_id"))
                  .otherwise(F.lit("missing timestamp")))

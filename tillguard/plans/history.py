@@ -23,7 +23,7 @@ log = logging.getLogger(__name__)
 def publish_split(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> dict:
     """Split the export by time and publish both parts: history as header
     CSV with the nine columns, live as JSON records with whole-second
-    timestamps, and the positioned split as Parquet.  Returns the paths and
+    timestamps, both gzipped, and the positioned split as Parquet.  Returns the paths and
     the total, history and live row counts."""
     out_dir = out_dir or new_run_folder(spark, "split_history_live")
     tx = transactions(spark, data_dir)
@@ -32,8 +32,8 @@ def publish_split(spark: SparkSession, data_dir: str, out_dir: str | None = None
     stored = spark.read.parquet(f"{out_dir}/split")
     history = stored.where(F.col("split") == "history").select(*S.TRANSACTION_COLUMNS)
     live = stored.where(F.col("split") == "live").select(*S.TRANSACTION_COLUMNS)
-    files.write_csv(history, f"{out_dir}/history_csv")
-    files.write_json_records(live, f"{out_dir}/live_json")
+    files.write_csv(history, f"{out_dir}/history_csv", compression="gzip")
+    files.write_json_records(live, f"{out_dir}/live_json", compression="gzip")
     counts = {k: v for k, v in smp.split_counts(stored.count())}
     return {"dir": out_dir, "split": f"{out_dir}/split", "history": f"{out_dir}/history_csv",
             "live": f"{out_dir}/live_json", "total": counts[None],

@@ -16,12 +16,13 @@ CSV_OPTIONS = {"header": True, "escape": '"', "timeZone": "UTC", "timestampForma
 JSON_TIMESTAMP = "yyyy-MM-dd HH:mm:ss"
 
 
-def write_csv(df: DataFrame, path: str, rows_per_file: int = 1_000_000) -> None:
+def write_csv(df: DataFrame, path: str, rows_per_file: int = 1_000_000, compression: str = "none") -> None:
     """Write a header CSV (no index column) to a new path; timestamps keep
     microseconds and text keeps its blanks (ids like 'C012 ' are distinct
     cashiers).  An existing path is an error, never replaced.  Files are bounded,
-    since each is read by one task."""
-    df.write.mode("errorifexists").option("maxRecordsPerFile", rows_per_file).options(**CSV_OPTIONS).csv(path)
+    since each is read by one task, and may be compressed (``gzip``) for the same reason."""
+    (df.write.mode("errorifexists").option("maxRecordsPerFile", rows_per_file).options(**CSV_OPTIONS)
+     .csv(path, compression=compression))
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType = TRANSACTIONS) -> DataFrame:
@@ -39,13 +40,15 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType = TRANSACTIONS
     return rows.select(*[c for c in kinds if c in found.names])
 
 
-def write_json_records(df: DataFrame, path: str, ts_columns=("timestamp",)) -> None:
+def write_json_records(df: DataFrame, path: str, ts_columns=("timestamp",), rows_per_file: int = 250_000,
+                       compression: str = "none") -> None:
     """Write JSON Lines records with timestamps cut to whole-second text to a
     new path.  One record per line (not one array), so the output splits
-    across tasks.  An existing path is an error, never replaced."""
+    across tasks; files are bounded, since one task reads a compressed (``gzip``)
+    file.  An existing path is an error, never replaced."""
     out = df.withColumns({c: F.date_format(F.col(c), JSON_TIMESTAMP) for c in ts_columns
                           if c in df.columns})
-    out.write.mode("errorifexists").json(path)
+    out.write.mode("errorifexists").option("maxRecordsPerFile", rows_per_file).json(path, compression=compression)
 
 
 def read_json_records(spark: SparkSession, path: str, schema: T.StructType = TRANSACTIONS,
