@@ -98,6 +98,13 @@ def test_stored_models_score_the_same(spark, sf001, run):
     assert all(r.max_prob_diff == 0.0 and r.max_raw_diff == 0.0 for r in out)
 
 
+def test_share_of_outliers_is_stored_with_the_forest(spark, run):
+    _, forest = store.load_models(spark, run.model_root, tr.MODEL_NAME, run.version)
+    train_rows = spark.read.parquet(run.split_path).where("split = 'train'")
+    share = iso.anomaly_score(forest, train_rows).agg(F.avg((F.col("iso_raw") < 0).cast("double"))).first()[0]
+    assert forest.share_negative == run.forest.share_negative == pytest.approx(share, abs=1e-12)
+
+
 def test_missing_model_fails(spark, run, tmp_path):
     with pytest.raises(store.ModelLoadError):
         store.load_models(spark, str(tmp_path), "pos_fraud", "nope")
