@@ -141,6 +141,18 @@ def test_live_rolling_scores_levels_follow_score(spark, sf001, run):
     assert out.select("feed_id").distinct().count() == out.count()
 
 
+def test_live_rolling_inputs_come_once_per_record(spark, sf001):
+    valid = sp.lf.valid_requests(sp.live_feed(spark, sf001))
+    # made up for the test: records that were delivered twice, some of them without a time
+    valid = valid.union(valid).withColumn("timestamp", F.expr("if(feed_id % 5 = 0, null, timestamp)")).persist()
+    got = sp.with_live_rolling(valid)
+    assert got.columns == valid.columns and got.count() == valid.count()
+    inputs = ("feed_id", "coalesce(rolling_void_count, 0.0)", "coalesce(rolling_no_sale_rate, 0.0)")
+    rolled, payload = sp.live_rolling_features(valid), valid.where("timestamp is null")
+    want = rolled.selectExpr(*inputs).union(payload.selectExpr(*inputs))
+    assert sorted(map(tuple, got.selectExpr(*inputs).collect())) == sorted(map(tuple, want.collect()))
+
+
 def test_later_session_reuses_the_stored_run(spark, sf001, run):
     """A new process would have an empty in-memory cache; the run index in
     the workspace leads it to the stored models instead of a new fit."""
